@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrecon.plans import audit, diagnostics, feeds, report
+from tillrecon.plans import analytics, approx, audit, diagnostics, feeds, matching, report
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import REPORT_COLUMNS, REPORT_DDL, Options
 from tillrecon.session import fresh_path, output_path
@@ -27,10 +27,6 @@ MONTH_START = dt.date(2023, 12, 1)
 MONTH_END = dt.date(2023, 12, 31)
 
 
-def _one_day(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 def _gated_report(spark: SparkSession, tables_dir: str, day: dt.date, opts: Options) -> DataFrame:
     t = Tables(spark, tables_dir)
     audit.assert_day_passes(t.landing_files, day)
@@ -185,3 +181,195 @@ def feed_control_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY
     t = Tables(spark, tables_dir)
     audit.assert_day_passes(t.landing_files, day)
     return diagnostics.feed_control_totals(t, day)
+
+
+# ------------------------------------------------------------------ diagnostics
+
+def unmapped_payment_ids(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    return diagnostics.unmapped_payment_ids(Tables(spark, tables_dir), day)
+
+
+def idle_mapped_ids(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    return diagnostics.idle_mapped_ids(Tables(spark, tables_dir), day)
+
+
+def mapping_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.mapping_duplicate_ids(master_map_ingest(Tables(spark, tables_dir).master_map))
+
+
+def store_name_coverage(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    audit.assert_day_passes(t.landing_files, day)
+    return diagnostics.store_name_coverage(t, day)
+
+
+def store_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.store_name_variants(Tables(spark, tables_dir))
+
+
+def pos_tender_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.pos_tender_label_variants(Tables(spark, tables_dir).pos_tenders)
+
+
+def duplicate_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.duplicate_settlement_lines(Tables(spark, tables_dir))
+
+
+def landing_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.landing_duplicate_files(Tables(spark, tables_dir).landing_files)
+
+
+def landing_file_row_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.landing_file_row_stats(Tables(spark, tables_dir))
+
+
+def orphan_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.orphan_feed_rows(Tables(spark, tables_dir))
+
+
+def card_b_unparsed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.card_b_unparsed_amounts(Tables(spark, tables_dir).card_b_settlements)
+
+
+def wallet_amount_misreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.wallet_amount_misreads(Tables(spark, tables_dir).wallet_payments)
+
+
+def masked_store_gaps(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    audit.assert_day_passes(t.landing_files, day)
+    return diagnostics.masked_store_gaps(t, day)
+
+
+def late_settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.late_settlement_lines(Tables(spark, tables_dir))
+
+
+def late_pos_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.late_pos_postings(Tables(spark, tables_dir).pos_tenders)
+
+
+def ledger_entry_breakdown(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    return diagnostics.ledger_entry_breakdown(Tables(spark, tables_dir).ledger_entries, day)
+
+
+def unknown_pos_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return diagnostics.unknown_pos_sites(t.pos_tenders, t.sites)
+
+
+def pos_export_vs_database(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    return diagnostics.pos_export_vs_database(Tables(spark, tables_dir), day)
+
+
+# ------------------------------------------------------------------ one day's report, analysed
+
+def variance_top_stores(spark: SparkSession, tables_dir: str, day: dt.date = DAY, n: int = 10) -> DataFrame:
+    return analytics.variance_top_stores(_gated_report(spark, tables_dir, day, Options()), n)
+
+
+def provider_share_by_store(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    return analytics.provider_share_by_store(_gated_report(spark, tables_dir, day, Options()))
+
+
+def variance_rollup_by_state(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
+    r = _gated_report(spark, tables_dir, day, Options())
+    return analytics.variance_rollup_by_state(r, Tables(spark, tables_dir).sites)
+
+
+# ------------------------------------------------------------------ a month of reports
+
+def reconciliation_all_days(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    """Every business date's report in one plan; dates whose landed files fail an audit have no rows."""
+    r = report.reconciliation(Tables(spark, tables_dir), start, end)
+    return r.select("business_date", *REPORT_COLUMNS)
+
+
+def skipped_business_dates(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    """The dates :func:`reconciliation_all_days` leaves out, with the audit findings behind each."""
+    return audit.failed_days(Tables(spark, tables_dir).landing_files, start, end)
+
+
+def reconciliation_by_txn_date(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    r = report.reconciliation(Tables(spark, tables_dir), start, end, Options(basis="txn"))
+    return r.select("business_date", *REPORT_COLUMNS)
+
+
+def _month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciliation_all_days(spark, tables_dir)
+
+
+def variance_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.variance_streaks(_month(spark, tables_dir))
+
+
+def month_to_date_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.month_to_date_variance(_month(spark, tables_dir))
+
+
+def received_by_feed_day_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.received_by_feed_day_cube(_month(spark, tables_dir))
+
+
+def variance_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.variance_anomaly_scores(_month(spark, tables_dir))
+
+
+def store_receipt_ratio_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.store_receipt_ratio_model(_month(spark, tables_dir))
+
+
+def variance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.variance_forecast(_month(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ till tenders
+
+def pos_tender_mix_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.pos_tender_mix_by_store_day(t.pos_tenders, t.sites)
+
+
+def pos_hourly_card_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.pos_hourly_card_sales(t.pos_tenders, t.sites)
+
+
+def store_tender_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.store_tender_mix_clusters(t.pos_tenders, t.sites, _month(spark, tables_dir))
+
+
+def pos_card_line_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return matching.pos_card_line_matching(
+        t.pos_tenders, t.sites, t.card_a_settlements, t.card_b_settlements, master_map_ingest(t.master_map)
+    )
+
+
+def store_alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.store_alias_components(Tables(spark, tables_dir).master_map)
+
+
+# ------------------------------------------------------------------ approximate monitoring
+
+def approx_distinct_bills_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_bills_by_store_day(Tables(spark, tables_dir).pos_tenders)
+
+
+def card_ticket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.card_ticket_quantiles(Tables(spark, tables_dir).pos_tenders)
+
+
+def approx_active_terminals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_terminals_by_day(Tables(spark, tables_dir).card_a_settlements)
+
+
+def heavy_hitter_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitter_terminals(Tables(spark, tables_dir).card_a_settlements)
