@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file reads the landed tables registered as views under
 their own names. ``{feed_totals}`` in a file is replaced by the shared
-per-feed store-total definitions in ``_feed_totals.sql``.
+per-feed store-total definitions in ``_feed_totals.sql``, over the business
+dates named by a first line ``-- range: <start> <end>`` (default 2023-12-28).
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ def load(name: str, start: dt.date | str | None = None, end: dt.date | str | Non
     """The SQL of ``name``; day-range queries use ``start``..``end`` (default 2023-12-28)."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     rng = dict(DEFAULT_RANGE)
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- range:"):
+        rng["start"], rng["end"] = first.split(":", 1)[1].split()
     if start is not None:
         rng["start"] = str(start)
         rng["end"] = str(end if end is not None else start)
