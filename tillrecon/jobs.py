@@ -11,6 +11,7 @@ they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,3 +374,28 @@ def approx_active_terminals_by_day(spark: SparkSession, tables_dir: str) -> Data
 
 def heavy_hitter_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitter_terminals(Tables(spark, tables_dir).card_a_settlements)
+
+
+# ------------------------------------------------------------------ history of daily reports
+
+def history_path_for(spark: SparkSession, tables_dir: str) -> str:
+    """The history table kept for one folder of landed tables, under the shared output folder."""
+    import hashlib
+
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return output_path(spark, "history", f"daily_store_reconciliation-{digest}")
+
+
+def reconciliation_history_upsert(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+    history_path: str | None = None,
+    dates_per_commit: int = 7,
+) -> DataFrame:
+    """Merge each business date's report into the history table, resuming after the last committed date."""
+    from tillrecon.plans.history import upsert_history
+
+    path = history_path or history_path_for(spark, tables_dir)
+    return upsert_history(Tables(spark, tables_dir), path, start, end, dates_per_commit=dates_per_commit)

@@ -24,7 +24,11 @@ def names() -> list[str]:
 
 def load(name: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> str:
     """The SQL of ``name``; day-range queries use ``start``..``end`` (default 2023-12-28)."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return render(resources.files(__package__).joinpath(f"{name}.sql").read_text(), start, end)
+
+
+def render(text: str, start: dt.date | str | None = None, end: dt.date | str | None = None) -> str:
+    """Fill in the shared feed totals and the date range of a reference query's text."""
     rng = dict(DEFAULT_RANGE)
     first = text.splitlines()[0] if text else ""
     if first.startswith("-- range:"):
