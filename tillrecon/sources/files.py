@@ -68,9 +68,19 @@ def relative_path(path: Column, root: str | None) -> Column:
     return F.when(bare.startswith(bare_root), F.substring(bare, len(bare_root) + 1, 1 << 20)).otherwise(path)
 
 
+def source_path() -> Column:
+    """The path of the file a row was read from, as plain text.
+
+    ``_metadata.file_path`` is a percent-encoded URI (a space reads ``%20``);
+    decoding it gives the name the file landed under. A literal ``+`` is kept
+    as a plus rather than decoded as a space.
+    """
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def _finish(df: DataFrame, feed: str, root: str | None, by_position: bool = False) -> DataFrame:
     names = HEADER_NAMES[feed]
-    path = F.col("_metadata.file_path")
+    path = source_path()
     if by_position:
         cols = [F.col(f"_c{i}").alias(name) for i, name in enumerate(names.values())]
     else:
@@ -93,6 +103,7 @@ def _reader(spark: SparkSession, sep: str, encoding: str, header: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
     )
 
 
@@ -100,7 +111,11 @@ def scan_csv(
     spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None,
     encoding: str = "UTF-8", sep: str = ",",
 ) -> DataFrame:
-    """Headered delimited text. A trailing delimiter on the header or the lines is ignored."""
+    """Headered delimited text. A trailing delimiter on the header or the lines is ignored.
+
+    ``paths`` may be files, globs or folders; folders are read with every file
+    below them (the landing layout is ``<feed>/<yyyy-MM-dd>/<file>``).
+    """
     return _finish(_reader(spark, sep, encoding, True).csv(paths), feed, root)
 
 

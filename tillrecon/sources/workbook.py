@@ -97,7 +97,8 @@ def scan_workbook_rows(spark: SparkSession, paths: str, glob: str = "*.xlsx") ->
 
 def _named(header: Column, cells: Column, text: str) -> Column:
     pos = F.array_position(header, F.lit(text))
-    return F.when(pos > 0, F.element_at(cells, pos.cast("int")))
+    # Sheets omit trailing empty cells, so a row may be shorter than its header.
+    return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
 
 
 def sheet_table(rows: DataFrame, sheet_index: int, header_row: int, names: dict[str, str]) -> DataFrame:
