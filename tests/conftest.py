@@ -27,6 +27,6 @@ def spark(tmp_path_factory):
     )
     s.sparkContext.setLogLevel("ERROR")
     s.conf.set("spark.tillrecon.outputDir", str(out))
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
