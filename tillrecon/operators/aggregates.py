@@ -39,6 +39,31 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str, flag: str
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
+def number_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], out: str = "_seq", buckets: int = 64
+) -> DataFrame:
+    """Number each group's rows 1..n, without sorting a whole group in one task.
+
+    Rows are spread over ``buckets`` by a hash of their ``order`` values and
+    numbered inside each (group, bucket) by ``order``; each bucket is then
+    offset by the sizes of the group's lower buckets, taken from a count table
+    of at most ``buckets`` rows per group. A group of any size is numbered by
+    up to ``buckets`` tasks. The numbering is a fixed order (bucket, then
+    ``order``), which is what pairing by number needs; it is not ``order``
+    itself. Rows equal in all ``order`` columns are numbered in any order.
+    """
+    tagged = df.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(*order)))
+    sizes = tagged.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_off"))
+    keys = [*group, "_b"]
+    joined = ranked.join(offsets, [ranked[k].eqNullSafe(offsets[k]) for k in keys], "inner")
+    return joined.select(
+        *[ranked[c] for c in df.columns], (F.col("_off") + F.col("_r")).cast("bigint").alias(out)
+    )
+
+
 def any_variance(report: DataFrame, col: str = "difference") -> DataFrame:
     """One row: whether any report row has a non-zero ``col``, and how many do."""
     return report.agg(

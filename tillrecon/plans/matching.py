@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillrecon.functions.amounts import MONEY
 from tillrecon.functions.text import canonical_name
+from tillrecon.operators.aggregates import number_within
 from tillrecon.operators.joins import map_to_store
 from tillrecon.plans import feeds
 from tillrecon.plans.mapping import feed_mapping
@@ -24,7 +25,8 @@ def pos_card_line_matching(
     terminal's first mapping row. Within a (store, day, amount) group both
     sides are numbered in a fixed order and paired by number, so a group of
     n tenders and m lines gives min(n, m) pairs and the rest unmatched, never
-    all n × m pairs. ``status`` is ``matched``, ``tender_only`` or
+    all n × m pairs. The numbering spreads a large group over many tasks
+    (:func:`tillrecon.operators.aggregates.number_within`). ``status`` is ``matched``, ``tender_only`` or
     ``settlement_only``.
     """
     stores = feeds.site_stores(sites)
@@ -46,15 +48,8 @@ def pos_card_line_matching(
     )
     lines = a.unionByName(b).where(F.col("store").isNotNull())
     group = ["store", "business_date", "amount"]
-    t_num = till.withColumn(
-        "_seq", F.row_number().over(Window.partitionBy(*group).orderBy("bill_date", "tender_id"))
-    )
-    s_num = lines.withColumn(
-        "_seq",
-        F.row_number().over(
-            Window.partitionBy(*group).orderBy("_t", "settlement_feed", "src_file", "terminal")
-        ),
-    )
+    t_num = number_within(till, group, ["bill_date", "tender_id"])
+    s_num = number_within(lines, group, ["_t", "settlement_feed", "src_file", "terminal"])
     paired = t_num.join(s_num, group + ["_seq"], "full_outer")
     status = (
         F.when(F.col("tender_id").isNotNull() & F.col("settlement_feed").isNotNull(), F.lit("matched"))
