@@ -228,6 +228,11 @@ def orphan_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.orphan_feed_rows(Tables(spark, tables_dir))
 
 
+def card_a_fee_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acquirer A fees and effective MDR rate per landing day and card type, with lines paid off the fee rule."""
+    return diagnostics.card_a_fee_rates(Tables(spark, tables_dir).card_a_settlements)
+
+
 def card_b_unparsed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_b_unparsed_amounts(Tables(spark, tables_dir).card_b_settlements)
 

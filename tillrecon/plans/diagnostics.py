@@ -243,6 +243,43 @@ def orphan_feed_rows(tables: Tables) -> DataFrame:
     return _union_all(out)
 
 
+# ------------------------------------------------------------------ acquirer fees
+
+def card_a_fee_rates(raw: DataFrame) -> DataFrame:
+    """Acquirer A fees per landing day and card type, and lines paid short of or beyond them.
+
+    Each line states its gross sale, the MDR fee, GST on that fee, the net
+    sale and the amount paid out; the payout should be net minus MDR minus
+    GST. ``mdr_rate`` is the day's MDR over its gross sales (NULL on zero
+    sales), the figure checked against the acquirer's agreed rate per card
+    type. ``payable_gap_lines`` counts lines whose payout differs from that
+    rule and ``payable_gap_amt`` sums payout minus rule over them; a line with
+    any of those amounts blank is not judged. Blank amounts read as NULL and
+    any other non-number fails the job, as for the net amounts the report
+    counts.
+    """
+    from tillrecon.functions.amounts import parse_amount_strict
+
+    amounts = {
+        c: parse_amount_strict(c, f"acquirer A {c}")
+        for c in ("gross_amount", "mdr", "gst", "net_amount", "payable_amount")
+    }
+    lines = raw.select("load_date", "card_type", *[v.alias(k) for k, v in amounts.items()])
+    gap = F.col("payable_amount") - (F.col("net_amount") - F.col("mdr") - F.col("gst"))
+    off = gap != 0
+    g = lines.groupBy("load_date", "card_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("gross_amount", "mdr", "gst", "payable_amount")],
+        F.count_if(off).alias("payable_gap_lines"),
+        F.coalesce(F.sum(F.when(off, gap)), zero()).cast(MONEY).alias("payable_gap_amt"),
+    )
+    rate = F.when(F.col("gross_amount") != 0, F.col("mdr").cast("double") / F.col("gross_amount").cast("double"))
+    return g.select(
+        "load_date", "card_type", "lines", "gross_amount", "mdr", "gst", "payable_amount",
+        rate.alias("mdr_rate"), "payable_gap_lines", "payable_gap_amt",
+    )
+
+
 # ------------------------------------------------------------------ amounts read as zero or misread
 
 def card_b_unparsed_amounts(raw: DataFrame) -> DataFrame:
