@@ -52,16 +52,17 @@ def number_within(
     ``order``), which is what pairing by number needs; it is not ``order``
     itself. Rows equal in all ``order`` columns are numbered in any order.
     """
-    tagged = df.withColumn("_b", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(*order)))
-    sizes = tagged.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    lower = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_off"))
-    keys = [*group, "_b"]
-    joined = ranked.join(offsets, [ranked[k].eqNullSafe(offsets[k]) for k in keys], "inner")
-    return joined.select(
-        *[ranked[c] for c in df.columns], (F.col("_off") + F.col("_r")).cast("bigint").alias(out)
+    # One struct key for the group: equal structs match with NULL fields, so NULL keys form a group,
+    # and every step partitions on the same (group, bucket) columns.
+    tagged = df.withColumn("_g", F.struct(*[F.col(c) for c in group])).withColumn(
+        "_b", F.pmod(F.xxhash64(*order), F.lit(buckets))
     )
+    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_b").orderBy(*order)))
+    sizes = tagged.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_g", "_b", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_off"))
+    joined = ranked.join(offsets, ["_g", "_b"], "inner")
+    return joined.select(*df.columns, (F.col("_off") + F.col("_r")).cast("bigint").alias(out))
 
 
 def any_variance(report: DataFrame, col: str = "difference") -> DataFrame:
