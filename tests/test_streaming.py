@@ -53,3 +53,16 @@ def test_wallet_totals_by_transaction_day(spark, small, tmp_path):
         sj.start_wallet_store_day_totals(_stream(spark, lines, land), mapping, sink, ck).awaitTermination()
     want = sj.wallet_store_day_totals(lines, master_map_ingest(t.master_map))
     assert oracle.diff_rows(sj.read_wallet_store_day_totals(spark, sink).collect(), want.collect()) == ""
+
+
+def test_bounded_dedupe_catches_repeats_landing_within_its_window(spark, small, tmp_path):
+    lines = Tables(spark, small).card_a_settlements
+    land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    early = lines.where(F.col("load_date") <= "2023-12-15")
+    _arrive(early, land, 0)
+    sj.start_card_a_dedupe(_stream(spark, lines, land), sink, ck, within_days=40).awaitTermination()
+    # The rest of the month, plus copies of lines that landed a few days earlier.
+    _arrive(lines.where(F.col("load_date") > "2023-12-15"), land, 1)
+    _arrive(early.where(F.col("load_date") >= "2023-12-12"), land, 2)
+    sj.start_card_a_dedupe(_stream(spark, lines, land), sink, ck, within_days=40).awaitTermination()
+    assert oracle.diff_rows(sj.read_parquet_sink(spark, sink).collect(), lines.distinct().collect()) == ""

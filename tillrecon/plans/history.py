@@ -77,11 +77,13 @@ def upsert_history(
         wanted = [d for d in wanted if d not in done]
     data_path = os.path.join(history_path, "data")
     commits_path = os.path.join(history_path, "commits")
+    # The audit findings of the whole range in one job: a few rows per failing date.
+    failed = audit.failed_days(tables.landing_files, lo, hi).collect() if wanted else []
+    bad_days = {r["business_date"]: [f["message"] for f in r["findings"]] for r in failed}
     for i in range(0, len(wanted), max(1, dates_per_commit)):
         chunk = wanted[i : i + max(1, dates_per_commit)]
         c_lo, c_hi = chunk[0], chunk[-1]
-        failed = audit.failed_days(tables.landing_files, c_lo, c_hi)
-        bad = {r["business_date"]: [f["message"] for f in r["findings"]] for r in failed.collect()}
+        bad = {d: bad_days[d] for d in chunk if d in bad_days}
         good = [d for d in chunk if d not in bad]
         if good:
             rows = report.reconciliation(tables, c_lo, c_hi, opts, skip_failed_days=False)

@@ -11,10 +11,11 @@ result from the sink.
 State: the running aggregates keep one entry per (site or store, day,
 tender) — bounded by the calendar, not by the number of rows — and keep it
 without a watermark, because lines may land days after their business date
-and none may be dropped as late. The de-duplication keeps one entry per
+and none may be dropped as late. The exact de-duplication keeps one entry per
 distinct line; for large volumes use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
-local disk of the executors and in the checkpoint.
+local disk of the executors and in the checkpoint, or bound the state with
+``within_days`` (see :func:`distinct_lines`).
 """
 
 from __future__ import annotations
@@ -84,13 +85,27 @@ def read_parquet_sink(spark: SparkSession, sink_path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ acquirer A de-duplication
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line once, on first arrival; every column takes part, NULLs equal."""
-    return lines.dropDuplicates(lines.columns)
+def distinct_lines(lines: DataFrame, within_days: int | None = None) -> DataFrame:
+    """Each distinct line once, on first arrival; every column takes part, NULLs equal.
+
+    By default every line ever seen stays in the state, so a repeat is caught
+    however late it lands. With ``within_days`` the state is bounded instead:
+    a watermark trails the latest landing date by that many days, and a line's
+    state entry is dropped once the watermark passes its landing date, so a
+    repeat landing later than that is emitted again. Use it only where copies
+    are known to land within that window.
+    """
+    if within_days is None:
+        return lines.dropDuplicates(lines.columns)
+    timed = lines.withColumn("_landed_at", F.col("load_date").cast("timestamp"))
+    timed = timed.withWatermark("_landed_at", f"{int(within_days)} days")
+    return timed.dropDuplicatesWithinWatermark(lines.columns).drop("_landed_at")
 
 
-def start_card_a_dedupe(lines: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(distinct_lines(lines), "card_a_dedupe", checkpoint, trigger, path=sink_path)
+def start_card_a_dedupe(
+    lines: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None, within_days: int | None = None
+) -> StreamingQuery:
+    return _start(distinct_lines(lines, within_days), "card_a_dedupe", checkpoint, trigger, path=sink_path)
 
 
 # ------------------------------------------------------------------ wallet totals by transaction day

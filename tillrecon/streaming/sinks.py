@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,5 +33,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema:
     if schema:
         reader = reader.schema(f"{schema}, batch_id bigint")
     rows = reader.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    cols = [c for c in rows.columns if c != "batch_id"]
+    values = [c for c in cols if c not in keys]
+    # One aggregate per key, reduced map-side: no per-key sort, and a key touched by many batches stays one row per task.
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in cols])
