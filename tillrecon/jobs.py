@@ -127,7 +127,7 @@ def finance_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DA
     return totals.select("store", "finance_amt")
 
 
-def wallet_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY, amount: str = "reference") -> DataFrame:
+def wallet_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY, amount: str = "fragments") -> DataFrame:
     t = Tables(spark, tables_dir)
     audit.assert_day_passes(t.landing_files, day)
     m = feed_mapping(master_map_ingest(t.master_map), "wallet")

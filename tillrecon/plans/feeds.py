@@ -201,18 +201,18 @@ def wallet_clean(raw: DataFrame) -> DataFrame:
 
 
 def wallet_payments(
-    raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "reference"
+    raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments"
 ) -> DataFrame:
     """Kept wallet lines; ``amount="signed"`` reads each amount as one signed number (NULL → 0)."""
     end = end or start
     clean = wallet_clean(_scan_days(raw, start, end, basis)).withColumn("txn_day", F.to_date("transaction_at"))
     kept = _by_basis(clean, start, end, basis, "txn_day")
-    if amount == "reference":
+    if amount == "fragments":
         amt = F.col("amount_ref")
     elif amount == "signed":
         amt = fill_zero("amount_signed")
     else:
-        raise ValueError(f"amount must be 'reference' or 'signed', not {amount!r}")
+        raise ValueError(f"amount must be 'fragments' or 'signed', not {amount!r}")
     return kept.select("business_date", F.col("original_mid").alias("key"), amt.alias("amount"))
 
 

@@ -45,14 +45,15 @@ class Options:
     ``basis``: date provider lines by landing folder (``"load"``) or by their own
     transaction day (``"txn"``). ``dedupe_mappings``: count a repeated acquirer B
     terminal or finance dealer id once, for its first store. ``wallet_amount``:
-    ``"reference"`` (sum of decimal fragments) or ``"signed"``.
-    ``missing_books``: ``"reference"`` or ``"zero"``.
+    ``"fragments"`` (sum of the decimal numbers in the text) or ``"signed"``.
+    ``missing_books``: ``"both_books"`` (a difference only where the store has
+    both a pos and a ledger row) or ``"zero"`` (absent book feeds count 0).
     """
 
     basis: str = "load"
     dedupe_mappings: bool = False
-    wallet_amount: str = "reference"
-    missing_books: str = "reference"
+    wallet_amount: str = "fragments"
+    missing_books: str = "both_books"
 
 
 def mapping_table(tables: Tables, mapping: DataFrame | None = None) -> DataFrame:
@@ -95,17 +96,17 @@ def aligned_totals(totals: dict[str, DataFrame]) -> DataFrame:
     return align_feeds({f: totals[f] for f in REPORT_FEEDS}, ["business_date", "store"])
 
 
-def reconcile(totals: dict[str, DataFrame], missing_books: str = "reference") -> DataFrame:
+def reconcile(totals: dict[str, DataFrame], missing_books: str = "both_books") -> DataFrame:
     """The nine report columns plus ``business_date`` from per-feed store totals."""
     a = aligned_totals(totals)
     received = add_amounts(*[f"{f}_amt" for f in ("card_a", "card_b", "finance", "wallet")])
     books = add_amounts("pos_amt", "ledger_amt")
-    if missing_books == "reference":
+    if missing_books == "both_books":
         diff = difference(books, received, F.col("pos_present") & F.col("ledger_present"))
     elif missing_books == "zero":
         diff = difference(books, received)
     else:
-        raise ValueError(f"missing_books must be 'reference' or 'zero', not {missing_books!r}")
+        raise ValueError(f"missing_books must be 'both_books' or 'zero', not {missing_books!r}")
     return a.select(
         "business_date",
         "store",
