@@ -331,6 +331,11 @@ def store_receipt_ratio_model(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.store_receipt_ratio_model(_month(spark, tables_dir))
 
 
+def closed_store_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-days of December 2023 with money outside the store's opening window in the site directory."""
+    return analytics.closed_store_activity(_month(spark, tables_dir), Tables(spark, tables_dir).sites)
+
+
 def variance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.variance_forecast(_month(spark, tables_dir))
 
