@@ -233,6 +233,11 @@ def card_a_fee_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_a_fee_rates(Tables(spark, tables_dir).card_a_settlements)
 
 
+def card_b_fee_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acquirer B MDR and effective rate against sales per landing day and merchant id."""
+    return diagnostics.card_b_fee_rates(Tables(spark, tables_dir).card_b_settlements)
+
+
 def card_b_unparsed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_b_unparsed_amounts(Tables(spark, tables_dir).card_b_settlements)
 

@@ -280,6 +280,35 @@ def card_a_fee_rates(raw: DataFrame) -> DataFrame:
     )
 
 
+def card_b_fee_rates(raw: DataFrame) -> DataFrame:
+    """Acquirer B MDR against sales per landing day and merchant id.
+
+    Sales are the domestic plus international amounts as the feed reads them
+    (texts that are not plain numbers count 0), so the rate is measured on the
+    money the report counts. ``mdr_rate`` is MDR over sales (NULL on zero
+    sales), the figure checked against each merchant's agreed rate.
+    ``unread_mdr_lines`` counts lines whose MDR text is set but not a plain
+    number; their fee is missing from ``mdr``.
+    """
+    from tillrecon.functions.amounts import add_amounts, coerce_amount
+
+    mdr = coerce_amount("mdr_amt")
+    lines = raw.select(
+        "load_date", "merchant_id",
+        add_amounts(coerce_amount("domestic_amt"), coerce_amount("intnl_amt")).alias("_sales"),
+        mdr.alias("_mdr"),
+        (F.col("mdr_amt").isNotNull() & mdr.isNull()).alias("_unread"),
+    )
+    g = lines.groupBy("load_date", "merchant_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("_sales").cast(MONEY).alias("sales"),
+        F.coalesce(F.sum("_mdr"), zero()).cast(MONEY).alias("mdr"),
+        F.count_if("_unread").alias("unread_mdr_lines"),
+    )
+    rate = F.when(F.col("sales") != 0, F.col("mdr").cast("double") / F.col("sales").cast("double"))
+    return g.select("load_date", "merchant_id", "lines", "sales", "mdr", rate.alias("mdr_rate"), "unread_mdr_lines")
+
+
 # ------------------------------------------------------------------ amounts read as zero or misread
 
 def card_b_unparsed_amounts(raw: DataFrame) -> DataFrame:
