@@ -238,6 +238,11 @@ def card_b_fee_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_b_fee_rates(Tables(spark, tables_dir).card_b_settlements)
 
 
+def wallet_refund_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallet lines that are not successful payments, per landing day and status, with both amount readings."""
+    return diagnostics.wallet_refund_lines(Tables(spark, tables_dir).wallet_payments)
+
+
 def card_b_unparsed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_b_unparsed_amounts(Tables(spark, tables_dir).card_b_settlements)
 

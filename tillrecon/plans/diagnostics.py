@@ -309,6 +309,31 @@ def card_b_fee_rates(raw: DataFrame) -> DataFrame:
     return g.select("load_date", "merchant_id", "lines", "sales", "mdr", rate.alias("mdr_rate"), "unread_mdr_lines")
 
 
+def wallet_refund_lines(raw: DataFrame) -> DataFrame:
+    """Wallet lines whose status is not ``SUCCESS``, per landing day and status, with their money.
+
+    The report adds every wallet line to the store's receipts whatever its
+    status, so refunds and other non-success lines count as money received.
+    Both amount readings are given: ``amount_ref`` as the report reads it
+    (unsigned sum of the decimal fragments) and ``amount_signed`` (one signed
+    number, NULL when unreadable). A NULL status is its own group.
+    """
+    from tillrecon.functions.amounts import extract_decimal_sum, signed_amount
+
+    amount = strip_apostrophes("amount")
+    lines = raw.select(
+        "load_date",
+        strip_apostrophes("status").alias("status"),
+        extract_decimal_sum(amount).alias("_ref"),
+        signed_amount(amount).alias("_signed"),
+    ).where(~F.col("status").eqNullSafe(F.lit("SUCCESS")))
+    return lines.groupBy("load_date", "status").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("_ref").cast(MONEY).alias("amount_ref"),
+        F.sum("_signed").cast(MONEY).alias("amount_signed"),
+    )
+
+
 # ------------------------------------------------------------------ amounts read as zero or misread
 
 def card_b_unparsed_amounts(raw: DataFrame) -> DataFrame:
