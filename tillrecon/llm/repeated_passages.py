@@ -18,7 +18,7 @@ from tillrecon.llm.scratch import keep
 #: A cut needs one rolling hash in this many, and none in the bytes just before it.
 CUT_RATE, CUT_GAP = 24, 8
 #: Longer chunks, as in a word said over and over, are cut further.
-LONG_CHUNK = 256
+LONG_CHUNK = 96
 #: Repeated chunks in a row count from this length on; shorter ones are stock phrases.
 MIN_BYTES = 64
 
