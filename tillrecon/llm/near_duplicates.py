@@ -156,8 +156,11 @@ def near_duplicate_groups(
         banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands"
     )
     pairs = banded.join(shared, "band").where("id <> lead").select("id", "lead").distinct()
-    side = lambda name, to: read.select(F.col("id").alias(name), F.col("text").alias(to))
-    met = keep(pairs, "pairs").join(side("id", "text"), "id").join(side("lead", "lead_text"), "lead")
+    pairs = keep(pairs, "pairs")
+    wanted = pairs.select("id").unionByName(pairs.select(F.col("lead").alias("id"))).distinct()
+    # Whole texts move once, and only those in a pair move on.
+    held = keep(read.hint("merge").join(wanted, "id"), "paired-texts")
+    met = pairs.join(held, "id").join(held.select(F.col("id").alias("lead"), F.col("text").alias("lead_text")), "lead")
     links = met.where(shingle_similarity("text", "lead_text") >= similarity - 1e-9).select("id", "lead")
     groups = connected_components(links, "id", "lead").withColumnRenamed("node", "id")
     named = keep(
