@@ -32,7 +32,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     dropped = keep(near_duplicate_groups(docs).where("not kept").select("doc_id"), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.hint("merge").join(dropped, "doc_id", "left_anti")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def remove_widespread_lines(
         F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("key")),
         lambda x: ~F.coalesce(F.array_contains("_spread_lines", x["key"]), F.lit(False)),
     )
-    joined = docs.join(marked.withColumnRenamed("id", "_spread_id"), id_ == F.col("_spread_id"), "left")
+    joined = docs.hint("merge").join(marked.withColumnRenamed("id", "_spread_id"), id_ == F.col("_spread_id"), "left")
     cut = joined.withColumn("_kept", F.when(F.col("_spread_lines").isNotNull(), kept["line"]))
     cut = cut.withColumn("_text", F.array_join("_kept", "\n"))
     change = F.coalesce(F.length("_text") >= F.length(text) * (1 - most), F.lit(False))

@@ -144,5 +144,5 @@ def mix_sources(
 def take_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` (``doc_id, copies``) takes it; rows that repeat an id share its number."""
     number = mixed.groupBy(F.col("doc_id").alias("_mix_id")).agg(F.max("copies").alias("_mix_copies"))
-    joined = docs.join(number, F.col(id_col).eqNullSafe(F.col("_mix_id"))).where("_mix_copies > 0")
+    joined = docs.hint("merge").join(number, F.col(id_col).eqNullSafe(F.col("_mix_id"))).where("_mix_copies > 0")
     return joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])
