@@ -1,5 +1,7 @@
 """Scalar readers of ids, amounts and dates."""
 
+from tillrecon.functions import amounts, dates
+from tillrecon.plans.audit import missing_headers
 import datetime as dt
 from decimal import Decimal
 
@@ -80,3 +82,27 @@ def test_key_to_string_keeps_text_and_renders_whole_doubles(spark):
     df = spark.createDataFrame([(41234567.0, "0012"), (1.5, None)], "d double, s string")
     got = df.select(key_to_string(df, "d"), key_to_string(df, "s")).collect()
     assert [tuple(r) for r in got] == [("41234567", "0012"), ("1.5", None)]
+
+
+def test_impossible_dates_fail_whatever_the_session_setting(spark):
+    df = spark.createDataFrame([("31/02/2023",)], "d string")  # made-up date
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception):
+                df.select(dates.parse_date("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_text_that_ends_in_a_line_break_is_no_plain_number(spark):
+    row = spark.createDataFrame([("12.5\n", "12.5")], "a string, b string").select(
+        F.col("a").rlike(amounts.PLAIN_NUMBER), F.col("b").rlike(amounts.PLAIN_NUMBER)
+    ).first()
+    assert tuple(row) == (False, True)
+
+
+def test_an_empty_header_cell_hides_no_missing_column(spark):
+    cells = spark.createDataFrame([(["MID", None],)], "header_cells array<string>")
+    assert len(cells.select(missing_headers(F.lit("card_a"), "header_cells")).first()[0]) > 0

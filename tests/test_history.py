@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tillrecon import jobs
 from tillrecon.plans.history import committed_dates, read_history, upsert_history
 from tillrecon.plans.report import REPORT_COLUMNS, reconciliation
+from tillrecon.session import output_path
 from tillrecon.sources.tables import Tables
 
 import oracle
@@ -18,7 +20,8 @@ def test_resume_and_rerun(spark, small, tmp_path):
     # The restart covers the month and only processes the missing dates.
     upsert_history(t, path, "2023-12-01", "2023-12-31", dates_per_commit=7)
     log = committed_dates(spark, path)
-    assert log.count() == 31 and log.select("business_date").distinct().count() == 31
+    first_week_skipped = log.where("business_date = '2023-12-06'").count()
+    assert log.count() == 30 + first_week_skipped and first_week_skipped == 2 and log.select("business_date").distinct().count() == 31
     want = reconciliation(t, "2023-12-01", "2023-12-31").select("business_date", *REPORT_COLUMNS)
     assert oracle.diff_rows(read_history(spark, path).collect(), want.collect()) == ""
     # Rerunning a date replaces only that date's rows.
@@ -26,3 +29,28 @@ def test_resume_and_rerun(spark, small, tmp_path):
     assert oracle.diff_rows(read_history(spark, path).collect(), want.collect()) == ""
     skipped = log.where(F.col("status") == "skipped").select("business_date").collect()
     assert {r[0].isoformat() for r in skipped} >= {"2023-12-06", "2023-12-11", "2023-12-19", "2023-12-23"}
+
+
+def test_a_date_follows_its_latest_audit(spark, small, tmp_path):
+    t, path, day = Tables(spark, small), str(tmp_path / "history"), "2023-12-28"
+
+    class Listed(Tables):
+        """The same tables with a made-up landing listing."""
+
+        def __init__(self, header):
+            super().__init__(spark, small)
+            self.landing_files = t.landing_files.withColumn(
+                "header_cells", F.when(F.col("load_date") == day, header).otherwise(F.col("header_cells"))
+            )
+
+    broken, whole = Listed(F.array(F.lit(None).cast("string"))), Listed(F.col("header_cells"))
+    for tables, rerun, filled in ((broken, False, False), (whole, False, True), (broken, True, False)):
+        assert (upsert_history(tables, path, day, day, rerun=rerun).count() > 0) == filled
+
+
+def test_the_month_report_records_skipped_dates(spark, small):
+    month = jobs.reconciliation_all_days(spark, small)
+    skipped = spark.read.parquet(output_path(spark, "skipped_dates"))
+    assert {"2023-12-06", "2023-12-19"} <= {r[0].isoformat() for r in skipped.select("business_date").collect()}
+    assert skipped.where("size(findings) = 0").isEmpty()
+    assert month.join(skipped, "business_date").isEmpty()

@@ -36,16 +36,14 @@ def test_line_matching_pairs_min_of_both_sides_per_group(spark, small):
     has_s = out["settlement_feed"].notna()
     assert (has_t | has_s).all()
     assert ((out["status"] == "matched") == (has_t & has_s)).all()
-    per = out.assign(t=has_t, s=has_s, m=has_t & has_s).groupby(key, dropna=False)[["t", "s", "m"]].sum()
+    per = out.assign(t=has_t, s=has_s, m=has_t & has_s).dropna(subset=key).groupby(key)[["t", "s", "m"]].sum()
     assert (per["m"] == per[["t", "s"]].min(axis=1)).all()
     # Each tender appears once.
     assert out.loc[has_t, "tender_id"].is_unique
 
-    # Every card tender of a known store is in the output, worked out from the raw tables.
+    # Every card tender and every settlement line is in the output once, worked out from the raw tables.
     t = Tables(spark, small)
-    tenders = t.pos_tenders.toPandas()
-    sites = t.sites.toPandas()
-    stores = sites[sites["short_name"].notna()][["site_code", "short_name"]]
-    card = tenders[(tenders["mop_desc"] == "Credit Card") & tenders["base_amt"].notna()].merge(stores, on="site_code")
-    assert sorted(out.loc[has_t, "tender_id"].astype("int64")) == sorted(card["tender_id"])
-
+    tenders = t.pos_tenders.where("mop_desc = 'Credit Card'").toPandas()
+    assert sorted(out.loc[has_t, "tender_id"].astype("int64")) == sorted(tenders["tender_id"])
+    assert has_s.sum() == t.card_a_settlements.count() + t.card_b_settlements.count()
+    assert (out["reason"].isna() == (out["status"] == "matched")).all()

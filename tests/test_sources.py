@@ -192,3 +192,15 @@ def test_report_csv_keeps_outer_spaces_and_replaces_only_its_date(spark, tmp_pat
     assert sorted(r.store for r in read_report_csv(spark, p1, REPORT_DDL).collect()) == ["Mall Rd", "Mall Rd "]
     assert read_report_csv(spark, p2, REPORT_DDL).count() == 2
     assert len([f for f in os.listdir(p2) if f.endswith(".csv")]) == 1
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files whose columns stand in different orders.
+    day = tmp_path / "landing" / "card_b" / "2023-12-28"
+    day.mkdir(parents=True)
+    by_name = {column: header for header, column in HEADER_NAMES["card_b"].items()}
+    line = {"terminal_number": "T1", "domestic_amt": "10.00", "tran_date": "28/12/2023"}
+    for name, order in (("a.xlsb", [*line]), ("b.xlsb", [*line][::-1])):
+        (day / name).write_text("\t".join(by_name[c] for c in order) + "\n" + "\t".join(line[c] for c in order) + "\n")
+    got = files.scan_tsv(spark, str(tmp_path / "landing"), "card_b", root=str(tmp_path)).select(*line).collect()
+    assert [r.asDict() for r in got] == [line, line]

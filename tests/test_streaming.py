@@ -66,3 +66,12 @@ def test_bounded_dedupe_catches_repeats_landing_within_its_window(spark, small,
     _arrive(early.where(F.col("load_date") >= "2023-12-12"), land, 2)
     sj.start_card_a_dedupe(_stream(spark, lines, land), sink, ck, within_days=40).awaitTermination()
     assert oracle.diff_rows(sj.read_parquet_sink(spark, sink).collect(), lines.distinct().collect()) == ""
+
+
+def test_bounded_dedupe_keeps_new_lines_that_land_late(spark, small, tmp_path):
+    lines = Tables(spark, small).card_a_settlements
+    land, sink, ck = str(tmp_path / "land"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for i, part in enumerate((lines.where("load_date > '2023-12-20'"), lines.where("load_date <= '2023-12-20'"))):
+        _arrive(part, land, i)
+        sj.start_card_a_dedupe(_stream(spark, lines, land), sink, ck, within_days=3).awaitTermination()
+    assert oracle.diff_rows(sj.read_parquet_sink(spark, sink).collect(), lines.distinct().collect()) == ""

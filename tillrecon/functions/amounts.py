@@ -19,7 +19,7 @@ _WIDE = "decimal(30,8)"
 
 # A whole field that is one plain number: optional sign, digits, optional
 # decimals, optional exponent.
-PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+PLAIN_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # The fragments the wallet provider's amount reading adds up: digits, a dot,
 # digits. The sign and thousands separators are not part of a fragment.

@@ -27,7 +27,7 @@ def _part(c: Column, pattern: str, idx: int) -> Column:
 
 def _fail_unless(c: Column, pattern: str, value: Column, what: str) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(
-        F.when(c.rlike(pattern), value).otherwise(
+        F.when(c.rlike(pattern) & value.isNotNull(), value).otherwise(
             F.raise_error(F.concat(F.lit(f"unreadable {what}: "), c))
         )
     )

@@ -298,7 +298,13 @@ def variance_rollup_by_state(spark: SparkSession, tables_dir: str, day: dt.date
 def reconciliation_all_days(
     spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
 ) -> DataFrame:
-    """Every business date's report in one plan; dates whose landed files fail an audit have no rows."""
+    """Every business date's report in one plan; dates whose landed files fail an audit have no rows.
+
+    Those dates and their findings are added to the table ``skipped_dates`` in the output
+    folder, with the time of the run.
+    """
+    skipped = skipped_business_dates(spark, tables_dir, start, end).withColumn("checked_at", F.current_timestamp())
+    skipped.write.mode("append").parquet(output_path(spark, "skipped_dates"))
     r = report.reconciliation(Tables(spark, tables_dir), start, end)
     return r.select("business_date", *REPORT_COLUMNS)
 
@@ -413,9 +419,10 @@ def reconciliation_history_upsert(
     end: dt.date = MONTH_END,
     history_path: str | None = None,
     dates_per_commit: int = 7,
+    rerun: bool = False,
 ) -> DataFrame:
-    """Merge each business date's report into the history table, resuming after the last committed date."""
+    """Merge each business date's report into the history table, leaving committed dates alone unless ``rerun``."""
     from tillrecon.plans.history import upsert_history
 
     path = history_path or history_path_for(spark, tables_dir)
-    return upsert_history(Tables(spark, tables_dir), path, start, end, dates_per_commit=dates_per_commit)
+    return upsert_history(Tables(spark, tables_dir), path, start, end, rerun=rerun, dates_per_commit=dates_per_commit)

@@ -16,6 +16,8 @@ from tillrecon.functions.text import strip_apostrophes
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
+# Log of the sketch size for bills: 1.6% standard error, and small groups ship small sketches.
+BILLS_LG_K = 12
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,7 +26,7 @@ def approx_distinct_bills_by_store_day(tenders: DataFrame) -> DataFrame:
     """Per site and day: exact tender rows and an estimate of distinct bills."""
     return tenders.groupBy("site_code", F.to_date("bill_date").alias("business_date")).agg(
         F.count(F.lit(1)).alias("tender_rows"),
-        F.approx_count_distinct("bill_no", DISTINCT_RSD).alias("approx_bills"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("bill_no", F.lit(BILLS_LG_K))).alias("approx_bills"),
     )
 
 

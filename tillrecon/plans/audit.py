@@ -61,7 +61,7 @@ def _required(feed: Column) -> Column:
 
 def missing_headers(feed: Column, header_cells: Column) -> Column:
     """Required names of ``feed`` absent from ``header_cells``, in rule order."""
-    return F.filter(_required(feed), lambda x: ~F.array_contains(header_cells, x))
+    return F.filter(_required(feed), lambda x: ~F.coalesce(F.array_contains(header_cells, x), F.lit(False)))
 
 
 def landing_header_audit(landing: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def assert_day_passes(landing: DataFrame, day: dt.date | str) -> None:
     one date are a handful of rows.
     """
     findings = landing_findings(landing.where(F.col("load_date") == F.lit(as_date(day))))
-    rows = findings.select("path", "check", "message").limit(20).collect()
+    rows = findings.select("path", "check", "message").collect()
     if rows:
         detail = "; ".join(r["message"] for r in rows)
         raise LandingAuditError(f"landed files of {as_date(day)} fail the audit: {detail}")

@@ -10,7 +10,7 @@ Layout under ``history_path``:
   committed_at, findings)``; ``status`` is ``committed`` or ``skipped`` (a
   landed file of the date failed an audit). A date is logged only after its
   partition write has committed, so after a stop the run resumes at the first
-  date without a log entry, and rewriting a half-written date gives the same
+  date that isn't committed, and rewriting a half-written date gives the same
   rows.
 """
 
@@ -44,12 +44,18 @@ def committed_dates(spark, history_path: str) -> DataFrame:
     return spark.read.schema(COMMIT_DDL).parquet(path)
 
 
+def _latest(spark, history_path: str) -> DataFrame:
+    """What became of each date at its last attempt."""
+    return committed_dates(spark, history_path).groupBy("business_date").agg(F.max_by("status", "committed_at").alias("status"))
+
+
 def read_history(spark, history_path: str) -> DataFrame:
     cols = ["business_date", *REPORT_COLUMNS]
     path = os.path.join(history_path, "data")
     if not _exists(spark, path):
         return spark.createDataFrame([], f"business_date date, {report.REPORT_DDL}")
-    return spark.read.parquet(path).select(*cols)
+    valid = _latest(spark, history_path).where("status = 'committed'").select("business_date")
+    return spark.read.parquet(path).join(valid, "business_date", "left_semi").select(*cols)
 
 
 def upsert_history(
@@ -63,17 +69,18 @@ def upsert_history(
 ) -> DataFrame:
     """Merge the reports of ``start``..``end`` into the history, ascending by date.
 
-    Dates already in the commit log are skipped unless ``rerun``. Dates are
+    Dates already committed are passed over unless ``rerun``; skipped dates are tried again. Dates are
     processed ``dates_per_commit`` at a time: one Spark job computes those
     dates' reports in one plan and replaces their partitions, then their
     commit records are appended. Dates whose landed files fail an audit are
-    logged as ``skipped`` with the findings and not written.
+    logged as ``skipped`` with the findings and not written, which also withdraws the
+    rows that an earlier run committed for them.
     """
     spark = tables.spark
     lo, hi = as_date(start), as_date(end)
     wanted = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     if not rerun:
-        done = {r[0] for r in committed_dates(spark, history_path).select("business_date").distinct().collect()}
+        done = {r[0] for r in _latest(spark, history_path).where("status = 'committed'").select("business_date").collect()}
         wanted = [d for d in wanted if d not in done]
     data_path = os.path.join(history_path, "data")
     commits_path = os.path.join(history_path, "commits")

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from tillrecon.functions.amounts import MONEY
 from tillrecon.functions.text import canonical_name
 from tillrecon.operators.aggregates import number_within
-from tillrecon.operators.joins import map_to_store
 from tillrecon.plans import feeds
 from tillrecon.plans.mapping import feed_mapping
 from tillrecon.session import checkpoint_dir
 
 
+def _with_store(lines: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
+    """Every line with its terminal's store, NULL where the mapping has none."""
+    named = mapping.select(F.col("map_key").alias("_mk"), "store")
+    return lines.join(named, F.col(key).eqNullSafe(F.col("_mk")), "left").drop("_mk")
+
+
 def pos_card_line_matching(
     tenders: DataFrame, sites: DataFrame, card_a_raw: DataFrame, card_b_raw: DataFrame, mapping: DataFrame
 ) -> DataFrame:
@@ -27,26 +32,27 @@ def pos_card_line_matching(
     n tenders and m lines gives min(n, m) pairs and the rest unmatched, never
     all n × m pairs. The numbering spreads a large group over many tasks
     (:func:`tillrecon.operators.aggregates.number_within`). ``status`` is ``matched``, ``tender_only`` or
-    ``settlement_only``.
+    ``settlement_only``; the last two carry a ``reason``. A line without a store,
+    day or readable amount can't be paired and stays unmatched.
     """
     stores = feeds.site_stores(sites)
-    till = tenders.where((F.col("mop_desc") == "Credit Card") & F.col("base_amt").isNotNull()).join(stores, "site_code")
+    till = tenders.where(F.col("mop_desc") == "Credit Card").join(stores, "site_code", "left")
     till = till.select(
         "store", F.to_date("bill_date").alias("business_date"), F.col("base_amt").cast(MONEY).alias("amount"),
         "tender_id", "bill_date",
     )
-    a = feeds.card_a_clean(card_a_raw).where(F.col("net_amount").isNotNull() & F.col("tran_day").isNotNull())
-    a = map_to_store(a, feed_mapping(mapping, "card_a"), "tid", null_safe=True).select(
+    a = feeds.card_a_clean(card_a_raw)
+    a = _with_store(a, feed_mapping(mapping, "card_a"), "tid").select(
         "store", F.col("tran_day").alias("business_date"), F.col("net_amount").alias("amount"),
         F.lit("card_a").alias("settlement_feed"), "src_file", F.col("tid").alias("terminal"), F.col("tran_at").alias("_t"),
     )
-    b = feeds.card_b_clean(card_b_raw).where(F.col("tran_day").isNotNull() & (F.col("amount") != 0))
-    b = map_to_store(b, feed_mapping(mapping, "card_b", first_only=True), "terminal_number", null_safe=True).select(
+    b = feeds.card_b_clean(card_b_raw).withColumn("amount", F.nullif("amount", F.lit(0)))
+    b = _with_store(b, feed_mapping(mapping, "card_b", first_only=True), "terminal_number").select(
         "store", F.col("tran_day").alias("business_date"), "amount",
         F.lit("card_b").alias("settlement_feed"), "src_file", F.col("terminal_number").alias("terminal"),
         F.col("tran_day").cast("timestamp_ntz").alias("_t"),
     )
-    lines = a.unionByName(b).where(F.col("store").isNotNull())
+    lines = a.unionByName(b)
     group = ["store", "business_date", "amount"]
     t_num = number_within(till, group, ["bill_date", "tender_id"])
     s_num = number_within(lines, group, ["_t", "settlement_feed", "src_file", "terminal"])
@@ -56,9 +62,16 @@ def pos_card_line_matching(
         .when(F.col("tender_id").isNotNull(), F.lit("tender_only"))
         .otherwise(F.lit("settlement_only"))
     )
+    reason = (
+        F.when(status == "matched", F.lit(None))
+        .when(F.col("store").isNull(), F.lit("no store"))
+        .when(F.col("business_date").isNull(), F.lit("no date"))
+        .when(F.col("amount").isNull(), F.lit("no amount"))
+        .otherwise(F.lit("no counterpart"))
+    )
     return paired.select(
         "store", "business_date", "amount", "tender_id", "bill_date", "settlement_feed", "src_file", "terminal",
-        status.alias("status"),
+        status.alias("status"), reason.alias("reason"),
     )
 
 

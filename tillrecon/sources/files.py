@@ -65,7 +65,7 @@ def relative_path(path: Column, root: str | None) -> Column:
     prefix = root.rstrip("/") + "/"
     bare = F.regexp_replace(path, r"^file:(//)?", "")
     bare_root = prefix.removeprefix("file:").removeprefix("//")
-    return F.when(bare.startswith(bare_root), F.substring(bare, len(bare_root) + 1, 1 << 20)).otherwise(path)
+    return F.when(bare.startswith(bare_root), F.substring(bare, F.lit(len(bare_root) + 1), F.length(bare))).otherwise(path)
 
 
 def source_path() -> Column:
@@ -78,20 +78,10 @@ def source_path() -> Column:
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
 
 
-def _finish(df: DataFrame, feed: str, root: str | None, by_position: bool = False) -> DataFrame:
-    names = HEADER_NAMES[feed]
+def _by_position(df: DataFrame, feed: str, root: str | None) -> DataFrame:
     path = source_path()
-    if by_position:
-        cols = [F.col(f"_c{i}").alias(name) for i, name in enumerate(names.values())]
-    else:
-        present = set(df.columns)
-        cols = [
-            (F.col(f"`{header}`") if header in present else F.lit(None).cast("string")).alias(name)
-            for header, name in names.items()
-        ]
-    return df.select(
-        relative_path(path, root).alias("src_file"), landing_date(path).alias("load_date"), *cols
-    )
+    cols = [F.col(f"_c{i}").alias(name) for i, name in enumerate(HEADER_NAMES[feed].values())]
+    return df.select(relative_path(path, root).alias("src_file"), landing_date(path).alias("load_date"), *cols)
 
 
 def _reader(spark: SparkSession, sep: str, encoding: str, header: bool):
@@ -107,16 +97,32 @@ def _reader(spark: SparkSession, sep: str, encoding: str, header: bool):
     )
 
 
+#: Cells read from a line of delimited text.
+MOST_COLUMNS = 200
+
+
 def scan_csv(
     spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None,
     encoding: str = "UTF-8", sep: str = ",",
 ) -> DataFrame:
-    """Headered delimited text. A trailing delimiter on the header or the lines is ignored.
+    """Headered delimited text, each file read by its own header, in whatever column order. A trailing delimiter on the header or the lines is ignored.
 
     ``paths`` may be files, globs or folders; folders are read with every file
     below them (the landing layout is ``<feed>/<yyyy-MM-dd>/<file>``).
     """
-    return _finish(_reader(spark, sep, encoding, True).csv(paths), feed, root)
+    names = HEADER_NAMES[feed]
+    columns = [f"_c{i}" for i in range(MOST_COLUMNS)]
+    raw = _reader(spark, sep, encoding, False).schema(", ".join(f"{c} string" for c in columns)).csv(paths)
+    lines = raw.select(source_path().alias("_path"), F.array(*columns).alias("_cells"))
+    # A header is the line that holds names of the feed's columns; each file's lines are read by its own.
+    is_header = F.size(F.array_intersect("_cells", F.array(*[F.lit(h) for h in names]))) >= min(2, len(names))
+    headers = lines.where(is_header).groupBy("_path").agg(F.any_value("_cells").alias("_header"))
+    body = lines.where(~is_header).join(headers, "_path", "left")
+    place = lambda header: F.nullif(F.array_position("_header", F.lit(header)), F.lit(0)).cast("int")
+    return body.select(
+        relative_path(F.col("_path"), root).alias("src_file"), landing_date(F.col("_path")).alias("load_date"),
+        *[F.element_at("_cells", place(header)).alias(name) for header, name in names.items()],
+    )
 
 
 def scan_tsv(spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None) -> DataFrame:
@@ -142,4 +148,4 @@ def scan_csv_preamble(
     n = len(HEADER_NAMES[feed])
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n)])
     raw = _reader(spark, ",", encoding, False).schema(schema).csv(paths)
-    return _finish(raw, feed, root, by_position=True)
+    return _by_position(raw, feed, root)

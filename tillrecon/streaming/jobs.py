@@ -90,16 +90,16 @@ def distinct_lines(lines: DataFrame, within_days: int | None = None) -> DataFram
 
     By default every line ever seen stays in the state, so a repeat is caught
     however late it lands. With ``within_days`` the state is bounded instead:
-    a watermark trails the latest landing date by that many days, and a line's
-    state entry is dropped once the watermark passes its landing date, so a
-    repeat landing later than that is emitted again. Use it only where copies
-    are known to land within that window.
+    a line is remembered for that many days after it arrived, and a repeat that
+    arrives later is emitted again. The clock is the time of arrival, not the
+    landing date, so a new line is never too late. Use it only where copies are
+    known to arrive within that window.
     """
     if within_days is None:
         return lines.dropDuplicates(lines.columns)
-    timed = lines.withColumn("_landed_at", F.col("load_date").cast("timestamp"))
-    timed = timed.withWatermark("_landed_at", f"{int(within_days)} days")
-    return timed.dropDuplicatesWithinWatermark(lines.columns).drop("_landed_at")
+    timed = lines.withColumn("_arrived_at", F.current_timestamp())
+    timed = timed.withWatermark("_arrived_at", f"{int(within_days)} days")
+    return timed.dropDuplicatesWithinWatermark(lines.columns).drop("_arrived_at")
 
 
 def start_card_a_dedupe(
