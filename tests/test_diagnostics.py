@@ -3,7 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tillrecon import jobs
 from tillrecon.plans import diagnostics
+from tillrecon.plans.mapping import master_map_ingest
+from tillrecon.sources.tables import Tables
+from tillrecon.streaming.jobs import wallet_store_day_totals
 
 
 def test_wallet_refund_lines(spark):
@@ -22,3 +28,15 @@ def test_wallet_refund_lines(spark):
     assert (got["REFUND"].lines, got["REFUND"].amount_ref, got["REFUND"].amount_signed) == (2, Decimal("52.75"), Decimal("-28.25"))
     assert got[None].amount_ref == Decimal("7.00")
     assert got["FAILED"].amount_ref == Decimal("0.00") and got["FAILED"].amount_signed is None
+
+
+def test_refunds_and_payments_add_up_to_the_store_day_totals(spark, small):
+    t = Tables(spark, small)
+    refunds = jobs.wallet_refund_lines_by_store(spark, small)
+    paid = wallet_store_day_totals(t.wallet_payments.where("replace(status, \"'\", '') = 'SUCCESS'"), master_map_ingest(t.master_map))
+    both = refunds.select("store", "txn_day", "lines", "amount_ref").unionByName(
+        paid.select("store", "txn_day", "lines", F.col("wallet_amt").alias("amount_ref"))
+    )
+    total = lambda df, amount: {tuple(r) for r in df.groupBy("store", "txn_day").agg(F.sum("lines"), F.sum(amount)).collect()}
+    assert refunds.count() > 0 and refunds.where("status = 'SUCCESS'").isEmpty()
+    assert total(both, "amount_ref") == total(wallet_store_day_totals(t.wallet_payments, master_map_ingest(t.master_map)), "wallet_amt")

@@ -243,6 +243,12 @@ def wallet_refund_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.wallet_refund_lines(Tables(spark, tables_dir).wallet_payments)
 
 
+def wallet_refund_lines_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunded and failed wallet lines that each store's receipts include, per transaction day."""
+    t = Tables(spark, tables_dir)
+    return diagnostics.wallet_refund_lines_by_store(t.wallet_payments, master_map_ingest(t.master_map))
+
+
 def card_b_unparsed_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.card_b_unparsed_amounts(Tables(spark, tables_dir).card_b_settlements)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillrecon.functions.amounts import MONEY, comma_tolerant_amount, fill_zero, zero
 from tillrecon.functions.amounts import PLAIN_NUMBER
 from tillrecon.functions.text import canonical_name, strip_apostrophes
-from tillrecon.operators.joins import key_match
+from tillrecon.operators.joins import key_match, map_to_store
 from tillrecon.plans import feeds
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import Options, aligned_totals, feed_payments, feed_store_totals
@@ -334,6 +334,23 @@ def wallet_refund_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def wallet_refund_lines_by_store(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Wallet lines whose status is not ``SUCCESS``, per store, transaction day and status.
+
+    These are the refunds and failures that the store's wallet totals count as
+    receipts. Stores come from each merchant id's first mapping row, NULL matching
+    NULL; lines without a store or a transaction day reach no total and drop.
+    """
+    lines = feeds.wallet_clean(raw).where(~F.col("status").eqNullSafe(F.lit("SUCCESS")))
+    mapped = map_to_store(lines, feed_mapping(mapping, "wallet"), "original_mid", null_safe=True)
+    txn_day = F.to_date("transaction_at").alias("txn_day")
+    return mapped.where("store is not null and transaction_at is not null").groupBy("store", txn_day, "status").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount_ref").cast(MONEY).alias("amount_ref"),
+        F.sum(fill_zero("amount_signed")).cast(MONEY).alias("amount_signed"),
+    )
+
+
 # ------------------------------------------------------------------ amounts read as zero or misread
 
 def card_b_unparsed_amounts(raw: DataFrame) -> DataFrame:
