@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrecon.plans import analytics, approx, audit, diagnostics, feeds, matching, report
+from tillrecon.plans import analytics, approx, audit, bridge, diagnostics, evidence, feeds, matching, payouts, report
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import REPORT_COLUMNS, REPORT_DDL, Options
 from tillrecon.session import fresh_path, output_path
@@ -329,6 +329,19 @@ def reconciliation_by_txn_date(
     return r.select("business_date", *REPORT_COLUMNS)
 
 
+def variance_bridge(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    """How much each known cause contributes to every store-day's difference."""
+    t = Tables(spark, tables_dir)
+    return bridge.variance_bridge(t, master_map_ingest(t.master_map), start, end)
+
+
+def open_receivables_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked sales still unpaid at the end of the month, by the day they were booked."""
+    return payouts.open_receivables_by_day(reconciliation_by_txn_date(spark, tables_dir))
+
+
 def _month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation_all_days(spark, tables_dir)
 
@@ -362,6 +375,19 @@ def variance_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.variance_forecast(_month(spark, tables_dir))
 
 
+# ------------------------------------------------------------------ payouts
+
+def payout_bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advised payouts against the bank statement, per payout reference."""
+    t = Tables(spark, tables_dir)
+    return payouts.payout_bank_reconciliation(t.payout_lines, t.bank_entries)
+
+
+def settlement_payout_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement lines never paid, paid short or paid twice, and payouts without a settlement line."""
+    return payouts.settlement_payout_gaps(Tables(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ till tenders
 
 def pos_tender_mix_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,6 +412,12 @@ def pos_card_line_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def terminal_store_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store each terminal's payments point to, beside the one the mapping names."""
+    t = Tables(spark, tables_dir)
+    return evidence.terminal_store_evidence(t, master_map_ingest(t.master_map))
+
+
 def store_alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.store_alias_components(Tables(spark, tables_dir).master_map)
 

@@ -16,7 +16,7 @@ FEED_TABLES = {
 }
 
 TABLE_NAMES = (
-    "sites", "master_map", "pos_tenders", "landing_files", *FEED_TABLES.values(),
+    "sites", "master_map", "pos_tenders", "landing_files", "payout_lines", "bank_entries", *FEED_TABLES.values(),
 )
 
 
