@@ -1,14 +1,11 @@
 """Approximate monitoring counts: distinct bills and terminals, ticket quantiles,
 heavy-hitter terminals. Each is one pass over the lines with a bounded
 per-group sketch (HyperLogLog++, Greenwald-Khanna style quantile summaries,
-mergeable Misra-Gries counters), so memory does not grow with the data.
+frequent-item sketches), so memory does not grow with the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,45 +43,18 @@ def card_ticket_quantiles(tenders: DataFrame, tender: str = "Credit Card") -> Da
     return g.select("site_code", "tender_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition mergeable Misra-Gries summary over Arrow batches.
-
-    Each batch is counted exactly (vectorised), added to the running summary,
-    and the summary is cut back to ``counters`` entries by subtracting the
-    next-largest count. Every kept count undercounts by at most
-    rows / (counters + 1), and summing the summaries of all partitions keeps
-    that bound over the whole input.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            keys = pdf["tid"].dropna()
-            rows += len(keys)
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"tid": summary.index.astype(str), "count": summary.values.astype("int64")})
-        out["rows"] = 0
-        yield pd.concat([out, pd.DataFrame({"tid": [None], "count": [0], "rows": [rows]})], ignore_index=True)
-
-    return summarise
-
-
-def heavy_hitter_terminals(raw: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitter_terminals(raw: DataFrame, share: float = 0.01, counters: int = 5000) -> DataFrame:
     """Terminals carrying more than ``share`` of the acquirer A lines, found in one pass.
 
-    With ``counters`` counters per partition every estimate is within
-    lines / (counters + 1) of the exact count. Terminals whose estimate passes
-    three quarters of the threshold are returned, so none above the threshold
-    is missed and none below half of it is returned.
+    A sketch of ``counters`` items counts the lines per terminal; it never undercounts, and
+    overcounts by less than ``2.7 / counters`` of all lines. Terminals whose estimate
+    passes three quarters of the threshold are returned, so none above the threshold is
+    missed and none below half of it is returned.
     """
     tids = raw.select(strip_apostrophes("tid").alias("tid")).where(F.col("tid").isNotNull())
-    summaries = tids.mapInPandas(_misra_gries(counters), "tid string, count long, rows long")
-    merged = summaries.groupBy("tid").agg(F.sum("count").alias("approx_lines"), F.sum("rows").alias("_rows"))
-    n = merged.agg(F.sum("_rows")).scalar()
-    return merged.where(F.col("tid").isNotNull() & (F.col("approx_lines") > n * F.lit(0.75 * share))).select(
-        "tid", F.col("approx_lines").cast("bigint").alias("approx_lines")
+    most = min(counters, int(2 / share))  # more than can pass
+    top = F.expr(f"approx_top_k(tid, {most}, {counters})")
+    found = tids.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") > F.col("n") * F.lit(0.75 * share)).select(
+        F.col("t.item").alias("tid"), F.col("t.count").cast("bigint").alias("approx_lines")
     )

@@ -83,16 +83,28 @@ def read_xlsx(path: str, content: bytes) -> Iterator[tuple]:
                 yield (path, idx, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)])
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = [r for path, content in zip(pdf["path"], pdf["content"]) for r in read_xlsx(path, content)]
-        yield pd.DataFrame(rows, columns=["path", "sheet_index", "sheet_name", "row_number", "cells"])
+def _unpack(skip_unreadable: bool):
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    rows = list(read_xlsx(path, content))
+                except (zipfile.BadZipFile, KeyError):
+                    if not skip_unreadable:
+                        raise
+                    continue
+                yield pd.DataFrame(rows, columns=["path", "sheet_index", "sheet_name", "row_number", "cells"])
 
+    return unpack
 
-def scan_workbook_rows(spark: SparkSession, paths: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every row of every sheet of the workbooks under ``paths``."""
+
+def scan_workbook_rows(spark: SparkSession, paths: str, glob: str = "*.xlsx", skip_unreadable: bool = False) -> DataFrame:
+    """Every row of every sheet of the workbooks under ``paths``.
+
+    A file that is no ``.xlsx`` workbook inside fails the job, or has no rows with ``skip_unreadable``.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(paths)
-    return files.select("path", "content").mapInPandas(_unpack, ROWS_DDL)
+    return files.select("path", "content").mapInPandas(_unpack(skip_unreadable), ROWS_DDL)
 
 
 def _named(header: Column, cells: Column, text: str) -> Column:
@@ -134,19 +146,37 @@ MASTER_SHEETS = {
 }
 
 
-def scan_master_workbook(spark: SparkSession, paths: str, sheets: dict = MASTER_SHEETS) -> DataFrame:
-    """The master workbook's mapping sheets as ``master_map`` rows (sheet_no, sheet_name, ordinal, map_key, store)."""
-    rows = scan_workbook_rows(spark, paths)
-    parts = []
+class MissingColumn(ValueError):
+    """A mapping sheet lacks the column its ids or stores stand in."""
+
+
+def master_sheets(rows: DataFrame, sheets: dict = MASTER_SHEETS) -> DataFrame:
+    """The mapping sheets among the ``rows`` of master workbooks, as ``master_map`` rows.
+
+    Fails when a sheet lacks its id or store column: all its payments would lose their store.
+    """
+    wanted = F.lit(False)
+    for sheet_no, (header_row, *_) in sheets.items():
+        wanted |= (F.col("sheet_index") == sheet_no) & (F.col("row_number") == header_row)
+    headers = rows.where(wanted).select("path", "sheet_index", "cells").collect()  # one row per sheet
+    books = {r["path"] for r in headers} or {"the master workbook"}
+    found = {(r["path"], r["sheet_index"]): r["cells"] for r in headers}
+    missing = [
+        f"sheet {n} of {book} lacks the column {name!r}"
+        for book in sorted(books) for n, (_, *names) in sheets.items() for name in names if name not in found.get((book, n), [])
+    ]
+    if missing:
+        raise MissingColumn("; ".join(missing))
+    out = None
     for sheet_no, (header_row, key_text, store_text) in sheets.items():
-        t = sheet_table(rows, sheet_no, header_row, {key_text: "map_key", store_text: "store"})
-        parts.append(
-            t.select(
-                F.lit(sheet_no).alias("sheet_no"), "sheet_name", "ordinal", "map_key", "store",
-                F.lit(None).cast("string").alias("remarks"),
-            )
+        t = sheet_table(rows, sheet_no, header_row, {key_text: "map_key", store_text: "store"}).select(
+            F.lit(sheet_no).alias("sheet_no"), "sheet_name", "ordinal", "map_key", "store",
+            F.lit(None).cast("string").alias("remarks"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = t if out is None else out.unionByName(t)
     return out
+
+
+def scan_master_workbook(spark: SparkSession, paths: str, sheets: dict = MASTER_SHEETS) -> DataFrame:
+    """The master workbook's mapping sheets as ``master_map`` rows (sheet_no, sheet_name, ordinal, map_key, store)."""
+    return master_sheets(scan_workbook_rows(spark, paths), sheets)
