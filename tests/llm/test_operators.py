@@ -238,3 +238,16 @@ def test_near_duplicate_query_matches_brute_force(spark, data_root):
     for a, b in pairs:
         if len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b]):
             assert group[a] == group[b]
+
+
+def test_copies_that_resemble_only_their_original_are_one_group(spark):
+    # Made-up texts: each copy differs from the original in six words, so two copies stay below the threshold.
+    original = words(7, 400)
+    rows = []
+    for i in range(400):
+        text, rng = list(original), random.Random(i)
+        for at in rng.sample(range(0, 400, 5), 6) if i != 250 else []:
+            text[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(text)))
+    group = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.group_id for r in group} == {0}

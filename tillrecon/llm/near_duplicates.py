@@ -136,9 +136,10 @@ def near_duplicate_groups(
     shingles of five words, weighted by how often they occur. ``group_id`` is
     the smallest id of the group, and that document is ``kept``.
 
-    Equal texts are folded into one first. Documents that share a band meet that
-    band's smallest id, never each other pairwise, and each such pair is verified
-    on the whole texts. A null text stands alone; texts without words are alike
+    Equal texts are folded into one first. Documents that share a band meet one of
+    them, never each other pairwise, and each such pair is verified on the whole texts.
+    That one shares its bands with the most documents: an original that many copies
+    resemble, though they may not resemble each other. A null text stands alone; texts without words are alike
     only if equal. Rows that repeat an id share its result. Other columns are not read.
     """
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -152,11 +153,11 @@ def near_duplicate_groups(
         "distinct-texts",
     )
     banded = texts.select("id", F.explode("bands").alias("band"))
-    shared = keep(
-        banded.groupBy("band").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands"
-    )
-    pairs = banded.join(shared, "band").where("id <> lead").select("id", "lead").distinct()
-    pairs = keep(pairs, "pairs")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = keep(banded.join(shared, "band"), "bands")
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    leads = members.join(company, "id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("lead"))
+    pairs = keep(members.join(leads, "band").where("id <> lead").select("id", "lead").distinct(), "pairs")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("lead").alias("id"))).distinct()
     # Whole texts move once, and only those in a pair move on.
     held = keep(read.hint("merge").join(wanted, "id"), "paired-texts")
