@@ -90,7 +90,7 @@ def test_impossible_dates_fail_whatever_the_session_setting(spark):
     try:
         for ansi in ("true", "false"):
             spark.conf.set("spark.sql.ansi.enabled", ansi)
-            with pytest.raises(Exception):
+            with pytest.raises(PySparkException):
                 df.select(dates.parse_date("d")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
@@ -106,3 +106,15 @@ def test_text_that_ends_in_a_line_break_is_no_plain_number(spark):
 def test_an_empty_header_cell_hides_no_missing_column(spark):
     cells = spark.createDataFrame([(["MID", None],)], "header_cells array<string>")
     assert len(cells.select(missing_headers(F.lit("card_a"), "header_cells")).first()[0]) > 0
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("text", ["5/1/2023", "31/02/2023", "2023-12-28"])
+def test_unpadded_or_impossible_dates_fail_where_padding_is_due(spark, text, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(text,)], "d string").select(dates.parse_date("d", padded=True)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-dd with an optional HH:mm:ss (acquirer A transaction dates).
 ISO_DATE_OPTIONAL_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
-# d/M/yyyy, zero padding optional (acquirer B and finance dates).
+# d/M/yyyy, zero padding optional (finance dates).
 DAY_FIRST_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# dd/MM/yyyy (acquirer B dates).
+DAY_FIRST_SLASH_PADDED = r"^(\d{2})/(\d{2})/(\d{4})$"
 # d-M-yyyy H:m:s (wallet transaction times).
 DAY_FIRST_DASH_TIME = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
@@ -44,10 +46,10 @@ def parse_iso_timestamp(c: Column | str, what: str = "transaction date") -> Colu
     return _fail_unless(col, p, value, what).cast("timestamp_ntz")
 
 
-def parse_date(c: Column | str, what: str = "date") -> Column:
-    """``d/M/yyyy`` read day first, zero padding optional."""
+def parse_date(c: Column | str, what: str = "date", padded: bool = False) -> Column:
+    """``d/M/yyyy`` read day first; ``padded`` takes two-digit days and months only."""
     col = _col(c)
-    p = DAY_FIRST_SLASH
+    p = DAY_FIRST_SLASH_PADDED if padded else DAY_FIRST_SLASH
     value = F.make_date(_part(col, p, 3), _part(col, p, 2), _part(col, p, 1))
     return _fail_unless(col, p, value, what).cast("date")
 

@@ -45,7 +45,7 @@ def _received_lines(tables: Tables, feed: str) -> DataFrame:
         key, plain = strip_apostrophes("tid"), parse_amount_strict("net_amount", "acquirer A net_amount")
         corrected = plain
     elif feed == "card_b":
-        day, key = feeds.parse_date(F.col("tran_date"), "acquirer B tran_date"), F.col("terminal_number")
+        day, key = feeds.parse_date(F.col("tran_date"), "acquirer B tran_date", padded=True), F.col("terminal_number")
         plain = add_amounts(feeds.coerce_amount("domestic_amt"), feeds.coerce_amount("intnl_amt"))
         corrected = add_amounts(comma_tolerant_amount("domestic_amt"), comma_tolerant_amount("intnl_amt"))
     elif feed == "finance":

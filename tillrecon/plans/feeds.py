@@ -107,7 +107,7 @@ def card_b_clean(raw: DataFrame) -> DataFrame:
         "src_file",
         "load_date",
         "terminal_number",
-        parse_date(F.col("tran_date"), "acquirer B tran_date").alias("tran_day"),
+        parse_date(F.col("tran_date"), "acquirer B tran_date", padded=True).alias("tran_day"),
         dom.alias("domestic"),
         intl.alias("international"),
         add_amounts(dom, intl).alias("amount"),
