@@ -67,8 +67,8 @@ def _days(start: Day, end: Day):
 
 # ---------------------------------------------------------------- acquirer A
 
-def card_a_clean(raw: DataFrame) -> DataFrame:
-    """Acquirer A lines typed: apostrophes out of ``tid``, dates and net amounts read.
+def card_a_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Acquirer A lines typed: apostrophes out of ``tid``, dates and net amounts read; ``keep`` adds raw columns.
 
     ``tran_date`` is ``yyyy-MM-dd HH:mm:ss`` or a bare ``yyyy-MM-dd`` (midnight);
     a blank net amount is NULL; anything unreadable fails the job.
@@ -81,6 +81,7 @@ def card_a_clean(raw: DataFrame) -> DataFrame:
         tran_at.alias("tran_at"),
         F.to_date(tran_at).alias("tran_day"),
         parse_amount_strict("net_amount", "acquirer A net_amount").alias("net_amount"),
+        *keep,
     )
 
 
@@ -99,8 +100,8 @@ def card_a_store_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- acquirer B
 
-def card_b_clean(raw: DataFrame) -> DataFrame:
-    """Acquirer B lines typed; amount texts that are not plain numbers read as NULL."""
+def card_b_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Acquirer B lines typed; amount texts that are not plain numbers read as NULL; ``keep`` adds raw columns."""
     dom = coerce_amount("domestic_amt")
     intl = coerce_amount("intnl_amt")
     return raw.select(
@@ -111,6 +112,7 @@ def card_b_clean(raw: DataFrame) -> DataFrame:
         dom.alias("domestic"),
         intl.alias("international"),
         add_amounts(dom, intl).alias("amount"),
+        *keep,
     )
 
 

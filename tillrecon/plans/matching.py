@@ -41,21 +41,23 @@ def pos_card_line_matching(
         "store", F.to_date("bill_date").alias("business_date"), F.col("base_amt").cast(MONEY).alias("amount"),
         "tender_id", "bill_date",
     )
-    a = feeds.card_a_clean(card_a_raw)
+    a = feeds.card_a_clean(card_a_raw, keep=("approval_code", "rrn"))
     a = _with_store(a, feed_mapping(mapping, "card_a"), "tid").select(
         "store", F.col("tran_day").alias("business_date"), F.col("net_amount").alias("amount"),
         F.lit("card_a").alias("settlement_feed"), "src_file", F.col("tid").alias("terminal"), F.col("tran_at").alias("_t"),
+        "approval_code", "rrn",
     )
-    b = feeds.card_b_clean(card_b_raw).withColumn("amount", F.nullif("amount", F.lit(0)))
+    b = feeds.card_b_clean(card_b_raw, keep=("approval_code",)).withColumn("amount", F.nullif("amount", F.lit(0)))
     b = _with_store(b, feed_mapping(mapping, "card_b", first_only=True), "terminal_number").select(
         "store", F.col("tran_day").alias("business_date"), "amount",
         F.lit("card_b").alias("settlement_feed"), "src_file", F.col("terminal_number").alias("terminal"),
         F.col("tran_day").cast("timestamp_ntz").alias("_t"),
+        "approval_code", F.lit(None).cast("string").alias("rrn"),
     )
     lines = a.unionByName(b)
     group = ["store", "business_date", "amount"]
     t_num = number_within(till, group, ["bill_date", "tender_id"])
-    s_num = number_within(lines, group, ["_t", "settlement_feed", "src_file", "terminal"])
+    s_num = number_within(lines, group, ["_t", "settlement_feed", "src_file", "terminal", "approval_code", "rrn"])
     paired = t_num.join(s_num, group + ["_seq"], "full_outer")
     status = (
         F.when(F.col("tender_id").isNotNull() & F.col("settlement_feed").isNotNull(), F.lit("matched"))
@@ -71,7 +73,7 @@ def pos_card_line_matching(
     )
     return paired.select(
         "store", "business_date", "amount", "tender_id", "bill_date", "settlement_feed", "src_file", "terminal",
-        status.alias("status"), reason.alias("reason"),
+        "approval_code", "rrn", status.alias("status"), reason.alias("reason"),
     )
 
 
