@@ -251,3 +251,21 @@ def test_copies_that_resemble_only_their_original_are_one_group(spark):
         rows.append((i, " ".join(text)))
     group = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.group_id for r in group} == {0}
+
+
+def test_copies_of_a_lost_original_match_brute_force(spark):
+    # Made-up texts: copies of one text that is not there itself, edited so that some pairs are just similar enough.
+    original, texts = words(8, 300), []
+    for i in range(120):
+        text = list(original)
+        for at in random.Random(i).sample(range(300), 4):
+            text[at] = f"edit{i}x{at}"
+        texts.append(text)
+    sets = [{tuple(t[k : k + 5]) for k in range(296)} for t in texts]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = np.array([[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets])
+    name = np.arange(120)
+    for _ in range(120):
+        name = np.where(linked, name, 120).min(axis=1)
+    assert 0.02 < linked.mean() < 0.5 and [group[i] for i in range(120)] == name.tolist()

@@ -19,6 +19,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 5 registers: two documents at similarity 0.8 miss each other with probability 7e-5.
 BANDS, BAND_ROWS = 24, 5
+#: Documents that a task compares with each other: by signature, and by whole text.
+SIGNED_BLOCK, TEXT_BLOCK = 1024, 128
 
 _KEY_BITS = np.uint64(40)
 _KEY_MASK = np.uint64((1 << 40) - 1)
@@ -88,7 +90,10 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.zeros(len(batch) + 1, np.int32)
         lengths[held + 1] = BANDS
         bands = pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), keys.view(np.int64).ravel())
-        yield pa.record_batch([batch.column("id"), batch.column("digest"), bands], names=["id", "digest", "bands"])
+        short = np.full(len(batch), None, object)
+        short[held] = [row.tobytes() for row in sets.astype(np.uint8)]
+        columns = [batch.column("id"), batch.column("digest"), bands, pa.array(short, pa.binary())]
+        yield pa.record_batch(columns, names=["id", "digest", "bands", "registers"])
 
 
 def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
@@ -107,23 +112,122 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return float((1 / (above[both] / x[both] + below[both] / y[both])).sum())
 
 
+class Shingles:
+    """The weighted shingles of some texts, to compare any two of them exactly."""
+
+    def __init__(self, texts: pd.Series):
+        owner, self.elements, self.counts = weighted_shingles(pa.array(texts, pa.large_string()))
+        self.edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+
+    def similarity(self, i: int, j: int) -> float:
+        p, q = (slice(self.edges[k], self.edges[k + 1]) for k in (i, j))
+        names, place = np.unique(np.concatenate((self.elements[p], self.elements[q])), return_inverse=True)
+        cut = p.stop - p.start
+        x = np.bincount(place[:cut], self.counts[p], len(names))
+        y = np.bincount(place[cut:], self.counts[q], len(names))
+        return probability_jaccard(x, y) if len(names) else 0.0
+
+
 @F.pandas_udf(DoubleType())
 def shingle_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Exact probability Jaccard similarity of the texts' weighted shingles."""
-    out = np.zeros(len(a))
-    step = 256
-    for start in range(0, len(a), step):
-        part = pd.concat([a.iloc[start : start + step], b.iloc[start : start + step]])
-        owner, elements, counts = weighted_shingles(pa.array(part, pa.large_string()))
-        edges = np.searchsorted(owner, np.arange(len(part) + 1))
-        for i in range(half := len(part) // 2):
-            p, q = slice(edges[i], edges[i + 1]), slice(edges[half + i], edges[half + i + 1])
-            names, place = np.unique(np.concatenate((elements[p], elements[q])), return_inverse=True)
-            cut = edges[i + 1] - edges[i]
-            x = np.bincount(place[:cut], counts[p], len(names))
-            y = np.bincount(place[cut:], counts[q], len(names))
-            out[start + i] = probability_jaccard(x, y) if len(names) else 0.0
-    return pd.Series(out)
+    out: list[float] = []
+    for start in range(0, len(a), 256):
+        left, right = a.iloc[start : start + 256], b.iloc[start : start + 256]
+        both = Shingles(pd.concat([left, right]))
+        out += [both.similarity(i, len(left) + i) for i in range(len(left))]
+    return pd.Series(out, dtype="float64")
+
+
+def agreeing(rows: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows in different groups that could be similar: both places, and in how many registers they agree.
+
+    Registers agree with the chance of the similarity. A pair passes down to four
+    standard deviations below, so one in ten thousand similar pairs fails here.
+    """
+    registers = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(len(rows), -1)
+    group, n = rows["group"].to_numpy(), registers.shape[1]
+    least = similarity * n - 4 * np.sqrt(similarity * (1 - similarity) * n)
+    found = []
+    for start in range(0, len(rows), 64):
+        same = (registers[start : start + 64, None] == registers[None, start:]).sum(axis=2, dtype=np.int16)
+        i, j = np.nonzero((same >= least) & (group[start : start + 64, None] != group[None, start:]))
+        found.append(np.stack((i + start, j + start, same[i, j]))[:, i < j])
+    return tuple(np.concatenate(found, axis=1))
+
+
+class _Groups(dict):
+    """Groups that merge; each is named by one of its members."""
+
+    def find(self, x: int) -> int:
+        while (up := self.get(x, x)) != x:
+            self[x] = x = self.get(up, up)
+        return x
+
+    def merge(self, x: int, y: int) -> bool:
+        """Whether the two were apart."""
+        x, y = self.find(x), self.find(y)
+        self[x] = y
+        return x != y
+
+
+def _possible(similarity: float):
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that connect all documents whose signatures may be similar; never more links than documents."""
+        joined, ids = _Groups(), rows["id"].to_numpy()
+        links = [(ids[i], ids[j]) for i, j, _ in zip(*agreeing(rows, similarity)) if joined.merge(i, j)]
+        return pd.DataFrame(links, columns=["id", "lead"])
+
+    return compare
+
+
+def _similar(similarity: float):
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that connect all groups with similar texts, likeliest pairs first; pairs connected by then are passed over."""
+        i, j, same = agreeing(rows, similarity)
+        joined, ids, group = _Groups(), rows["id"].to_numpy(), pd.factorize(rows["group"])[0]
+        links, texts = [], Shingles(rows["text"]) if len(i) else None
+        for at in np.argsort(-same, kind="stable"):
+            a, b = i[at], j[at]
+            if joined.find(group[a]) != joined.find(group[b]) and texts.similarity(a, b) >= similarity - 1e-9:
+                joined.merge(group[a], group[b])
+                links.append((ids[a], ids[b]))
+        return pd.DataFrame(links, columns=["id", "lead"])
+
+    return compare
+
+
+def in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
+    """``rows`` dealt so that any two of one ``key`` meet in some (``key``, ``block``), each of at most about 2 x ``block`` rows."""
+    parts = rows.groupBy(key).agg((F.floor(F.count("*") / block) + 1).alias("parts"))
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
+    return rows.join(parts, key).withColumn("block", F.explode(meets)).drop("parts")
+
+
+def links_between_groups(members: DataFrame, registers: DataFrame, groups: DataFrame, read: DataFrame, similarity: float) -> DataFrame:
+    """``id, lead``: links that connect the groups which hold similar documents of one band.
+
+    ``members`` (``id, band, is_lead``) have met the lead of their band already. What can be
+    left are pairs of others in different groups. Their signatures are compared block by
+    block; only documents that may have a partner there go on, each with its text, and are
+    compared exactly. Blocks give connections, never pairs.
+    """
+    placed = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    other = F.when(~F.col("is_lead"), F.col("group"))
+    # Bands with the same members are compared once.
+    bands = placed.groupBy("band").agg(
+        F.min(other).alias("low"), F.max(other).alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark")
+    )
+    bands = keep(bands.where("low <> high").groupBy("n", "mark").agg(F.min("band").alias("band")).select("band"), "open-bands")
+    signed = keep(placed.join(bands, "band").join(registers, "id").select("band", "id", "group", "registers"), "open-members")
+    id_type = signed.schema["id"].dataType.simpleString()
+    ddl = f"id {id_type}, lead {id_type}"
+    possible = in_blocks(signed, "band", SIGNED_BLOCK).groupBy("band", "block").applyInPandas(_possible(similarity), ddl)
+    clusters = connected_components(possible, "id", "lead").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    once = signed.groupBy("id").agg(F.any_value("group").alias("group"), F.any_value("registers").alias("registers"))
+    held = keep(clusters.join(once, "id").join(read.hint("merge"), "id"), "open-texts")
+    return in_blocks(held, "cluster", TEXT_BLOCK).groupBy("cluster", "block").applyInPandas(_similar(similarity), ddl)
 
 
 def near_duplicate_groups(
@@ -136,20 +240,23 @@ def near_duplicate_groups(
     shingles of five words, weighted by how often they occur. ``group_id`` is
     the smallest id of the group, and that document is ``kept``.
 
-    Equal texts are folded into one first. Documents that share a band meet one of
-    them, never each other pairwise, and each such pair is verified on the whole texts.
-    That one shares its bands with the most documents: an original that many copies
-    resemble, though they may not resemble each other. A null text stands alone; texts without words are alike
+    Equal texts are folded into one first. Documents that share a band first meet one of
+    them, and each such pair is verified on the whole texts. That one shares its bands with
+    the most documents: an original that many copies resemble, though they may not resemble
+    each other. Groups that still share a band are then compared with each other
+    (:func:`links_between_groups`). A null text stands alone; texts without words are alike
     only if equal. Rows that repeat an id share its result. Other columns are not read.
     """
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digested = read.withColumn("digest", F.unhex(F.sha2("text", 256)))
     id_type = read.schema["id"].dataType.simpleString()
     signed = keep(
-        digested.mapInArrow(_band_keys, f"id {id_type}, digest binary, bands array<bigint>"), "signatures"
+        digested.mapInArrow(_band_keys, f"id {id_type}, digest binary, bands array<bigint>, registers binary"), "signatures"
     )
     texts = keep(
-        signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands")),
+        signed.where("digest is not null").groupBy("digest").agg(
+            F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")
+        ),
         "distinct-texts",
     )
     banded = texts.select("id", F.explode("bands").alias("band"))
@@ -157,13 +264,17 @@ def near_duplicate_groups(
     members = keep(banded.join(shared, "band"), "bands")
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     leads = members.join(company, "id").groupBy("band").agg(F.min(F.struct(-F.col("company"), "id"))["id"].alias("lead"))
-    pairs = keep(members.join(leads, "band").where("id <> lead").select("id", "lead").distinct(), "pairs")
+    led = keep(members.join(leads, "band"), "led-bands")
+    pairs = keep(led.where("id <> lead").select("id", "lead").distinct(), "pairs")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("lead").alias("id"))).distinct()
     # Whole texts move once, and only those in a pair move on.
     held = keep(read.hint("merge").join(wanted, "id"), "paired-texts")
     met = pairs.join(held, "id").join(held.select(F.col("id").alias("lead"), F.col("text").alias("lead_text")), "lead")
-    links = met.where(shingle_similarity("text", "lead_text") >= similarity - 1e-9).select("id", "lead")
-    groups = connected_components(links, "id", "lead").withColumnRenamed("node", "id")
+    links = keep(met.where(shingle_similarity("text", "lead_text") >= similarity - 1e-9).select("id", "lead"), "lead-links")
+    first = connected_components(links, "id", "lead").withColumnRenamed("node", "id")
+    members = led.select("id", "band", (F.col("id") == F.col("lead")).alias("is_lead"))
+    more = links_between_groups(members, texts.select("id", "registers"), first, held, similarity)
+    groups = connected_components(links.unionByName(more), "id", "lead").withColumnRenamed("node", "id")
     named = keep(
         texts.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group_id")),
         "groups",
