@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -116,8 +117,8 @@ class Shingles:
     """The weighted shingles of some texts, to compare any two of them exactly."""
 
     def __init__(self, texts: pd.Series):
-        owner, self.elements, self.counts = weighted_shingles(pa.array(texts, pa.large_string()))
-        self.edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+        self.owner, self.elements, self.counts = weighted_shingles(pa.array(texts, pa.large_string()))
+        self.edges = np.searchsorted(self.owner, np.arange(len(texts) + 1))
 
     def similarity(self, i: int, j: int) -> float:
         p, q = (slice(self.edges[k], self.edges[k + 1]) for k in (i, j))
@@ -127,6 +128,25 @@ class Shingles:
         y = np.bincount(place[cut:], self.counts[q], len(names))
         return probability_jaccard(x, y) if len(names) else 0.0
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        return np.unique(self.elements, return_inverse=True)[1]
+
+    def at_most(self, i: int) -> np.ndarray:
+        """What the similarity of text ``i`` to each text can't exceed; the similarity itself where no shingle repeats.
+
+        The sum below an element of both texts takes the larger of two ratios for every
+        element. Here it takes the first text's ratio wherever that text has the element.
+        """
+        mine = slice(self.edges[i], self.edges[i + 1])
+        weight = np.zeros(self.places.max(initial=-1) + 1)
+        weight[self.places[mine]] = self.counts[mine]
+        x, n = weight[self.places], len(self.edges) - 1
+        alone = np.bincount(self.owner, self.counts * (x == 0), n)
+        both = np.flatnonzero(x)
+        owner, x = self.owner[both], x[both]
+        return np.bincount(owner, 1 / (weight.sum() / x + alone[owner] / self.counts[both]), n)
+
 
 @F.pandas_udf(DoubleType())
 def shingle_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -142,16 +162,22 @@ def shingle_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 def agreeing(rows: pd.DataFrame, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows in different groups that could be similar: both places, and in how many registers they agree.
 
+    Where the rows are of two parts, only pairs across them count; others meet elsewhere.
+
     Registers agree with the chance of the similarity. A pair passes down to four
     standard deviations below, so one in ten thousand similar pairs fails here.
     """
     registers = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(len(rows), -1)
-    group, n = rows["group"].to_numpy(), registers.shape[1]
+    group, part, n = rows["group"].to_numpy(), rows["part"].to_numpy(), registers.shape[1]
+    across = len(np.unique(part)) > 1
     least = similarity * n - 4 * np.sqrt(similarity * (1 - similarity) * n)
     found = []
     for start in range(0, len(rows), 64):
         same = (registers[start : start + 64, None] == registers[None, start:]).sum(axis=2, dtype=np.int16)
-        i, j = np.nonzero((same >= least) & (group[start : start + 64, None] != group[None, start:]))
+        near = (same >= least) & (group[start : start + 64, None] != group[None, start:])
+        if across:
+            near &= part[start : start + 64, None] != part[None, start:]
+        i, j = np.nonzero(near)
         found.append(np.stack((i + start, j + start, same[i, j]))[:, i < j])
     return tuple(np.concatenate(found, axis=1))
 
@@ -186,8 +212,13 @@ def _similar(similarity: float):
         """Links that connect all groups with similar texts, likeliest pairs first; pairs connected by then are passed over."""
         i, j, same = agreeing(rows, similarity)
         joined, ids, group = _Groups(), rows["id"].to_numpy(), pd.factorize(rows["group"])[0]
-        links, texts = [], Shingles(rows["text"]) if len(i) else None
+        links, texts = [], Shingles(rows["text"])
+        close = np.zeros(len(i), bool)
+        for a in np.unique(i):
+            close[i == a] = texts.at_most(a)[j[i == a]] >= similarity - 1e-9
         for at in np.argsort(-same, kind="stable"):
+            if not close[at]:
+                continue
             a, b = i[at], j[at]
             if joined.find(group[a]) != joined.find(group[b]) and texts.similarity(a, b) >= similarity - 1e-9:
                 joined.merge(group[a], group[b])
@@ -202,7 +233,7 @@ def in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
     parts = rows.groupBy(key).agg((F.floor(F.count("*") / block) + 1).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
-    return rows.join(parts, key).withColumn("block", F.explode(meets)).drop("parts")
+    return rows.join(parts, key).withColumn("part", part).withColumn("block", F.explode(meets)).drop("parts")
 
 
 def links_between_groups(members: DataFrame, registers: DataFrame, groups: DataFrame, read: DataFrame, similarity: float) -> DataFrame:
