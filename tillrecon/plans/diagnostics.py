@@ -20,7 +20,7 @@ from tillrecon.operators.joins import key_match, map_to_store
 from tillrecon.plans import feeds
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import Options, aligned_totals, feed_payments, feed_store_totals
-from tillrecon.rules import COUNTED_TENDERS, GRAND_TOTAL, RECEIVED_FEEDS, REPORT_FEEDS
+from tillrecon.rules import COUNTED_TENDERS, EXCLUDED_STORES, GRAND_TOTAL, RECEIVED_FEEDS, REPORT_FEEDS
 from tillrecon.sources.tables import FEED_TABLES, Tables
 
 Day = dt.date | str
@@ -35,18 +35,36 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------------ money lost between feed and store
 
+def _store_listings(tables: Tables, feed: str) -> DataFrame:
+    """How many stores the feed's mapping (the site directory for pos) gives each id: ``id, stores``."""
+    if feed == "pos":
+        listed = feeds.site_stores(tables.sites).select(F.col("site_code").alias("id"), "store")
+    else:
+        listed = _sheet_rows(tables, feed, None).select(F.col("map_key").alias("id"), "store")
+    listed = listed.where(F.col("store").isNotNull() & ~F.col("store").isin(list(EXCLUDED_STORES.get(feed, ()))))
+    return listed.groupBy("id").agg(F.count(F.lit(1)).alias("stores"))
+
+
 def feed_control_totals(tables: Tables, day: Day) -> DataFrame:
-    """Per feed: money kept after filters, money that reached a store, and the gap."""
+    """Per feed: money kept after filters, money that reached a store, and the gap.
+
+    Each feed is read once and summed per id; an id's money reaches every store
+    that its mapping lists. Ledger lines name their store themselves.
+    """
     pay = feed_payments(tables, day, day)
-    tot = feed_store_totals(tables, day, day)
-    none = F.lit(None).cast(MONEY)
     # Every feed gets a row even when it kept nothing that day.
     rows = [tables.spark.createDataFrame([(f,) for f in REPORT_FEEDS], "feed string").select(
         "feed", zero().alias("_in"), zero().alias("_out")
     )]
     for feed in REPORT_FEEDS:
-        rows.append(pay[feed].select(F.lit(feed).alias("feed"), fill_zero("amount").alias("_in"), none.alias("_out")))
-        rows.append(tot[feed].select(F.lit(feed).alias("feed"), none.alias("_in"), F.col(f"{feed}_amt").alias("_out")))
+        per_id = pay[feed].groupBy("key").agg(F.sum(fill_zero("amount")).cast(MONEY).alias("_in"))
+        if feed == "ledger":
+            stores = F.col("key").isNotNull().cast("int")
+        else:
+            null_safe = feed not in ("pos", "finance")
+            per_id = per_id.join(_store_listings(tables, feed), key_match(F.col("key"), F.col("id"), null_safe), "left")
+            stores = F.coalesce("stores", F.lit(0))
+        rows.append(per_id.select(F.lit(feed).alias("feed"), "_in", (F.col("_in") * stores).cast(MONEY).alias("_out")))
     g = _union_all(rows).groupBy("feed").agg(
         F.sum("_in").cast(MONEY).alias("input_amt"), F.sum("_out").cast(MONEY).alias("mapped_amt")
     )
