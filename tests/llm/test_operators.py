@@ -136,6 +136,17 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert all(out[i].text == text for i, text, _ in rows[12:])
 
 
+def test_pages_that_are_mostly_boilerplate_are_cleaned_and_edited_copies_stay(spark):
+    # Made-up pages: one short line of their own between long notices, and copies with one line edited in each.
+    notice, terms = prose(60, 40), prose(61, 40)
+    rows = [(i, f"{notice}\nown {i}\n{terms}", f"s{i % 12}") for i in range(24)]
+    copy = [prose(70 + i, 20) for i in range(8)]
+    rows += [(100 + i, "\n".join([*copy[: i % 8], f"edit {i}", *copy[i % 8 + 1 :]]), f"s{i % 12}") for i in range(24)]
+    out = {r.doc_id: r for r in remove_widespread_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(out[i].text == f"own {i}" and out[i].lines_removed == 2 for i in range(24))
+    assert all(out[i].text == text for i, text, _ in rows[24:])
+
+
 def test_packing_is_an_exact_round_trip(odd):
     encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     whole = sorted(encode(r.text or "").tobytes() for r in odd.collect())

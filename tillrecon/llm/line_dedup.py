@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillrecon.llm.scratch import keep
 
@@ -32,23 +33,59 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, near: float =
     return likely.where(sure).select("line").unionByName(counted.select("line"))
 
 
+def with_neighbours(lines: DataFrame, spread: DataFrame, most: float) -> DataFrame:
+    """``id, line, shared, before, after`` for each place of a ``spread`` line, from rows ``id, at, line, size``.
+
+    ``shared`` says that such lines make up more than ``most`` of the document. There the
+    neighbours are the lines next to this one; elsewhere they are the nearest lines that are
+    not in ``spread``, past the rest of a longer header or footer. Null is the text's edge.
+    """
+    whole = Window.partitionBy("id")
+    down, up = whole.orderBy("at"), whole.orderBy(F.desc("at"))
+    found = lines.where("id is not null").join(spread.withColumn("wide", F.lit(True)), "line", "left")
+    own = F.when(F.col("wide").isNull(), F.col("line"))
+    nearest = lambda order: F.last(own, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    shared = F.sum(F.when(F.col("wide"), F.col("size")).otherwise(0)).over(whole) > most * F.sum("size").over(whole)
+    beside = lambda order: F.when(F.col("shared"), F.lag("line").over(order)).otherwise(nearest(order))
+    placed = found.withColumn("shared", shared).withColumn("before", beside(down)).withColumn("after", beside(up))
+    return placed.where("wide").select("id", "line", "shared", "before", "after")
+
+
+def lines_in_changing_company(placed: DataFrame) -> DataFrame:
+    """``line`` of those that stand beside ever different lines, as boilerplate does.
+
+    A line of a copied document has the same neighbour in most copies, even if some were
+    edited. Boilerplate has, on one side at least, no neighbour that makes up half of them.
+    A side that is nearly always the text's edge says nothing.
+    """
+    sides = F.explode(F.array(*[F.struct(F.lit(c).alias("side"), F.col(c).alias("beside")) for c in ("before", "after")]))
+    counted = placed.select("line", sides.alias("_")).groupBy("line", "_.side", "_.beside").agg(F.count("*").alias("n"))
+    inner = F.when(F.col("beside").isNotNull(), F.col("n"))
+    by_side = counted.groupBy("line", "side").agg(F.sum("n").alias("places"), F.sum(inner).alias("inner"), F.max(inner).alias("top"))
+    return by_side.where("inner * 4 >= places and top * 2 < inner").select("line").distinct()
+
+
 def remove_widespread_lines(
     docs: DataFrame, min_sites: int = MIN_SITES, most: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
 ) -> DataFrame:
     """``docs`` with the lines that stand on at least ``min_sites`` sites taken out of the text, and ``lines_removed``.
 
-    A document of which such lines make up more than ``most`` of the characters is a
-    copy of another document rather than a page with boilerplate around it. It stays
-    whole, for a step that compares documents. Blank lines and null texts stay, and a
-    null site counts as none. All rows and columns are kept; ``n_chars``, if there, is
-    brought up to date where the text changes.
+    A document of which such lines make up more than ``most`` of the characters may be a
+    copy of another document. It loses only those that stand beside different lines from
+    page to page; the lines of a copied text stay, for a step that compares documents.
+    Blank lines and null texts stay, and a null site counts as none. All rows and columns
+    are kept; ``n_chars``, if there, is brought up to date where the text changes.
     """
     id_, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
-    hashed = docs.select(id_.alias("id"), F.col(f"`{site_col}`").alias("site"), F.explode(F.array_distinct(line_keys(text))).alias("line"))
-    lines = keep(hashed.where("line is not null"), "lines")
+    sized = F.arrays_zip(line_keys(text).alias("line"), F.transform(F.split(text, "\n"), F.length).alias("size"))
+    hashed = docs.select(id_.alias("id"), F.col(f"`{site_col}`").alias("site"), F.posexplode(sized).alias("at", "_"))
+    lines = keep(hashed.select("id", "site", "at", "_.line", "_.size").where("line is not null"), "lines")
     spread = keep(widespread_lines(lines.select("line", "site"), min_sites), "boilerplate")
-    marked = keep(lines.join(spread, "line").groupBy("id").agg(F.collect_set("line").alias("_spread_lines")), "marked")
+    placed = keep(with_neighbours(lines.drop("site"), spread, most), "placed")
+    changing = keep(lines_in_changing_company(placed).withColumn("changing", F.lit(True)), "changing")
+    cut_here = placed.select("id", "line", "shared").join(changing, "line", "left").where("changing or not shared")
+    marked = keep(cut_here.groupBy("id").agg(F.collect_set("line").alias("_spread_lines")), "marked")
 
     kept = F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("key")),
@@ -57,7 +94,7 @@ def remove_widespread_lines(
     joined = docs.hint("merge").join(marked.withColumnRenamed("id", "_spread_id"), id_ == F.col("_spread_id"), "left")
     cut = joined.withColumn("_kept", F.when(F.col("_spread_lines").isNotNull(), kept["line"]))
     cut = cut.withColumn("_text", F.array_join("_kept", "\n"))
-    change = F.coalesce(F.length("_text") >= F.length(text) * (1 - most), F.lit(False))
+    change = F.col("_kept").isNotNull()
     columns = {text_col: F.when(change, F.col("_text")).otherwise(text)}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(change, F.length("_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
