@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrecon.llm.language_id import UNDETERMINED, Model
+from tillrecon.llm.language_id import in_known_languages
 from tillrecon.llm.line_dedup import remove_widespread_lines
 from tillrecon.llm.mixing import mix_sources, take_mix
 from tillrecon.llm.near_duplicates import near_duplicate_groups
@@ -19,9 +19,8 @@ from tillrecon.llm.scratch import keep
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach, such as texts without letters."""
-    found = keep(Model.fit(docs).predict(docs).where(F.col("lang_pred") == UNDETERMINED).select("doc_id"), "no-language")
-    return docs.join(found, "doc_id", "left_anti")
+    """Drop texts without letters, and unlabelled ones unlike every language that the labelled ones teach."""
+    return in_known_languages(docs)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

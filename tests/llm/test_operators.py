@@ -202,6 +202,19 @@ def test_a_text_in_two_languages_has_both(spark):
     assert chosen.tolist() == [[True, True], [True, False], [False, False]] and abs(share[0, 0] - 0.6) < 0.05
 
 
+def test_unlabelled_texts_in_unknown_languages_are_dropped(spark):
+    # Made-up languages: syllables of their own for each; the third is never labelled.
+    def text(seed, syllables):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(60))
+
+    a, b, c = ["ka", "lo", "mi", "ten"], ["sur", "vo", "eld", "ap"], ["zq", "xij", "wug", "fyp"]
+    rows = [(i, text(i, a if i % 2 else b), "a" if i % 2 else "b") for i in range(200)]
+    rows += [(200, text(200, a), None), (201, text(201, b), None), (202, text(202, c), None), (203, "12 34 !", None), (204, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == set(range(202))
+
+
 def test_embedding_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 8))

@@ -18,6 +18,8 @@ BUCKETS = 1 << 15
 ROUNDS = 10
 #: Log-likelihood that each further language must gain, times the log of the number of words.
 PENALTY = 3.0
+#: How far the log-likelihood of a text's letters may lie below nearly all labelled texts.
+MARGIN = 2.0
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -140,6 +142,16 @@ class Model:
         share[held], chosen[held] = shares, sets
         return share, chosen
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """Mean log-likelihood of the letters of each text, every word in the language that explains it best; 0 if there is nothing to judge."""
+        grams, starts, ends, owner = _grams(texts)
+        if not len(starts) or not self.languages:
+            return np.zeros(len(texts))
+        inside = _inside(starts, ends, len(grams))
+        best = np.max([np.add.reduceat(np.where(inside, logs[grams], 0), starts) for logs in self.logs], axis=0)
+        letters = np.bincount(owner, ends - starts, len(texts))
+        return np.bincount(owner, best, len(texts)) / np.maximum(letters, 1)
+
     def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id, lang_pred, score, languages`` for every row of ``docs``, from the text alone.
 
@@ -180,3 +192,31 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled ``docs`` that are not held out, then predict all: ``doc_id, held_out, lang_pred, score``, and ``languages``."""
     found = Model.fit(docs.where(~held_out(F.col("doc_id")))).predict(docs)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def in_known_languages(docs: DataFrame, margin: float = MARGIN, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without texts that have no letter, and without unlabelled ones in no language that the labelled ones teach.
+
+    The model learns from the labelled texts that are not held out. An unlabelled text goes
+    if its letters are less likely, by ``margin``, than those of nearly all held-out labelled
+    texts. Where none is held out, there is nothing to compare with and only letters count.
+    """
+    model = Model.fit(docs.where(~held_out(F.col(id_col))), text_col, lang_col)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in utf8.slices(batches, "text"):
+            yield pa.record_batch([pa.array(model.familiarity(batch.column("text")))], names=["fit"])
+
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & held_out(F.col(id_col)))
+    fits = labelled.select(F.col(text_col).alias("text")).mapInArrow(judge, "fit double")
+    usual = fits.agg(F.percentile_approx("fit", 0.001, 10_000)).first()[0]
+    least = -np.inf if usual is None else usual - margin
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in utf8.slices(batches, text_col):
+            known = pc.is_valid(batch.column(lang_col)).to_numpy(zero_copy_only=False)
+            if not known.all():
+                known = known | (model.familiarity(batch.column(text_col)) >= least)
+            yield batch.filter(pa.array(known))
+
+    return docs.where(F.col(text_col).rlike(r"\p{L}")).mapInArrow(choose, docs.schema)
