@@ -29,9 +29,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = keep(near_duplicate_groups(docs).where("not kept").select("doc_id"), "duplicates")
-    return docs.hint("merge").join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates, that of the smallest id; rows that share an id are judged by their own texts.
+
+    A null text is like no other, but rows that repeat it under one id are one.
+    """
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    own = rows.select("_row", "doc_id", F.when(F.col("text").isNull(), F.struct("doc_id")).alias("blank"))
+    grouped = near_duplicate_groups(rows, "_row").select("_row", "group_id").join(own, "_row")
+    group = F.when(F.col("blank").isNull(), F.col("group_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    chosen = keep(grouped.groupBy(group.alias("group"), "blank").agg(first.alias("_row")).select("_row"), "chosen")
+    return rows.hint("merge").join(chosen, "_row", "left_semi").drop("_row")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -264,6 +264,13 @@ def test_near_duplicate_query_matches_brute_force(spark, data_root):
             assert group[a] == group[b]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    a, b, c = prose(80, 200), prose(81, 200), prose(82, 200)
+    rows = [(9, a), (1, a), (9, b), (3, c), (3, c), (3, c + " more"), (4, None), (4, None), (5, None), (None, a)]
+    out = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted((r.doc_id, (r.text or "")[:50]) for r in out) == [(1, a[:50]), (3, c[:50]), (4, ""), (5, ""), (9, b[:50])]
+
+
 def test_copies_that_resemble_only_their_original_are_one_group(spark):
     # Made-up texts: each copy differs from the original in six words, so two copies stay below the threshold.
     original = words(7, 400)
