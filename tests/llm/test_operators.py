@@ -15,7 +15,7 @@ import corpus_pipeline
 from tillrecon.llm import queries
 from tillrecon.llm.components import connected_components
 from tillrecon.llm.embedding_groups import embedding_groups
-from tillrecon.llm.fingerprints import fingerprint_edits
+from tillrecon.llm.fingerprints import POSITION_BITS, fingerprint_edits, winnow
 from tillrecon.llm.language_id import Model, identify_languages
 from tillrecon.llm.line_dedup import remove_widespread_lines
 from tillrecon.llm.mixing import mix_sources, take_mix
@@ -188,6 +188,17 @@ def test_fingerprints_of_edits(spark):
     assert 0.4 < rows[3].near_edited < 1 and rows[9].near_next == 0
 
 
+def test_passages_without_spaces_match_wherever_they_start(spark):
+    # Made-up text: random Chinese characters.
+    draw = random.Random(4)
+    signs = lambda n: "".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(n))
+    passage = signs(21)
+    rows = [(i, signs(40 + i) + passage + signs(30)) for i in range(13)]
+    found = spark.createDataFrame(rows, "id int, text string").select(winnow(F.col("text")).alias("marks")).collect()
+    hashes = [{m >> POSITION_BITS for m in r.marks} for r in found]
+    assert all(hashes[0] & h for h in hashes)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")

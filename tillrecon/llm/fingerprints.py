@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 
 GRAM_WORDS = 3
 WINDOW_GRAMS = 8
+#: Takes a word of up to 12 characters whole; in a longer run, the next 12 characters from each place.
+PIECES = r"(?=(\S{1,12}))(?:\S{1,12}+(?!\S)|\S)"
 #: Bits of a mark that hold the position; the 39 above them hold the hash.
 POSITION_BITS = 24
 #: Documents between two range bounds, and the most bounds there are.
@@ -24,14 +26,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def winnow(text: Column, gram: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> Column:
     """The marks of a text: one lowest k-gram hash of every window, with its position.
 
-    Grams are ``gram`` words (words over 12 characters count as several); of equal
-    hashes in a window the rightmost is taken. Two texts that share a passage of
-    ``gram + window - 1`` words share a mark. A shorter text has one mark, a text
+    Grams are ``gram`` words; of equal hashes in a window the rightmost is taken. A run of
+    over 12 characters, as in scripts without spaces, counts as all its overlapping pieces
+    of 12. Two texts that share a passage of ``gram + window - 1`` words, or of 11 more
+    characters than that inside such runs, share a mark. A shorter text has one mark, a text
     without words none. A mark is hash x 2**24 + (2**24 - 1 - position), so the
     lowest mark of a window is its lowest hash at the rightmost position.
     """
     last = (1 << POSITION_BITS) - 1
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,12}"), F.lit(0)), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(PIECES), F.lit(1)), lambda w: F.xxhash64(w))
     mark = lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 64 - 39), POSITION_BITS) + (last - F.pmod(i, F.lit(last + 1)))
     grams = lambda h: F.when(
         F.size(h) >= gram,
