@@ -203,20 +203,15 @@ def in_known_languages(docs: DataFrame, margin: float = MARGIN, text_col: str =
     """
     model = Model.fit(docs.where(~held_out(F.col(id_col))), text_col, lang_col)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in utf8.slices(batches, "text"):
-            yield pa.record_batch([pa.array(model.familiarity(batch.column("text")))], names=["fit"])
-
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & held_out(F.col(id_col)))
-    fits = labelled.select(F.col(text_col).alias("text")).mapInArrow(judge, "fit double")
+    @F.arrow_udf("double")
+    def fit(texts: pa.Array) -> pa.Array:
+        parts = utf8.slices(iter([pa.record_batch([texts], names=["text"])]), "text")
+        return pa.array(np.concatenate([np.zeros(0), *(model.familiarity(part.column("text")) for part in parts)]))
+
+    text, lang = F.col(text_col), F.col(lang_col)
+    lettered = docs.where(text.rlike(r"\p{L}"))
+    fits = lettered.where(lang.isNotNull() & held_out(F.col(id_col))).select(fit(text).alias("fit"))
     usual = fits.agg(F.percentile_approx("fit", 0.001, 10_000)).first()[0]
-    least = -np.inf if usual is None else usual - margin
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in utf8.slices(batches, text_col):
-            known = pc.is_valid(batch.column(lang_col)).to_numpy(zero_copy_only=False)
-            if not known.all():
-                known = known | (model.familiarity(batch.column(text_col)) >= least)
-            yield batch.filter(pa.array(known))
-
-    return docs.where(F.col(text_col).rlike(r"\p{L}")).mapInArrow(choose, docs.schema)
+    if usual is None:
+        return lettered
+    return lettered.where(fit(F.when(lang.isNull(), text)) >= usual - margin)  # a labelled text isn't judged: its fit is 0
