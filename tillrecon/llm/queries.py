@@ -11,9 +11,13 @@ from tillrecon.llm.line_dedup import remove_widespread_lines
 from tillrecon.llm.mixing import mix_sources
 from tillrecon.llm.near_duplicates import near_duplicate_groups
 from tillrecon.llm.packing import pack_documents
+from tillrecon.llm.phrases import collocations
 from tillrecon.llm.repeated_passages import repeated_spans
 from tillrecon.llm.sharding import assign_shards
 from tillrecon.llm.url_filter import filter_urls
+from tillrecon.llm.warc import read_archives, write_archives
+from tillrecon.llm.whitening import whiten
+from tillrecon.session import fresh_path
 
 SHARDS = 40
 
@@ -70,3 +74,19 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which web pages the URL rules allow, aliases included."""
     return filter_urls(_table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives written from all pages hold, read back from them."""
+    index = write_archives(_table(spark, folder, "pages"), fresh_path(spark, "llm", "archives"))
+    return read_archives(spark, index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncorrelated components of all vectors, with how well they do."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(_table(spark, folder, "documents"))
