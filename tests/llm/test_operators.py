@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillrecon.llm import queries
@@ -164,10 +165,14 @@ def test_packing_is_an_exact_round_trip(odd):
         assert at <= 2048 and at & (at - 1) == 0
 
 
-def test_words_encode_as_the_whole_text():
-    encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    for text in ["a  b", "a   b", " a \n b\n\n c ", "it's 12 ok!!  ", "é  ñ", "\t x", ""]:
-        assert encode(text).tolist() == [*encode.encode(text), 1]
+def test_token_ids_are_those_of_the_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = Encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    draw = random.Random(2)
+    signs = ["a", "b", "é", "漢", "1", "²", "'s", ".", ",", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\u2003", "\u200b", "<|endoftext|>"]
+    for text in ["", "a  b", "a   b", " a \n b\n\n c ", "it's 12 ok!!  ", "é  ñ", "\t x", prose(3, 500), *("".join(draw.choices(signs, k=draw.randint(1, 14))) for _ in range(5000))]:
+        assert encode(text).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
 
 
 def test_most_documents_are_packed_uncut():

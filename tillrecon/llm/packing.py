@@ -25,40 +25,31 @@ BLOCK_TOKENS = 4_000_000
 #: Lengths that combinations of three are made of.
 COMMON_LENGTHS = 256
 
-#: How the vocabulary splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the vocabulary splits text before merging bytes, but for white space before a word; see :class:`Encoder`.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 class Encoder:
-    """Token ids of whole texts, remembering the ids of words seen before.
+    """Token ids of whole texts, the closing one included.
 
-    A token never reaches over a single space from the word before it, so a text is
-    cut there and each piece encoded once. Only a space between two other white
-    space characters breaks that rule; such texts are encoded in one piece.
+    The last of several white space characters belongs to the word behind them. Texts are cut
+    there first: a pattern that looks ahead for such places takes about twice as long. The
+    end-of-text mark is one token, and no word.
     """
 
-    REMEMBERED = 1_000_000
-
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.seen: dict[str, list[int]] = {}
-        self.odd = re.compile(r"\s \s|\0")
+        special = {END_OF_TEXT: len(ranks)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.cut = re.compile(f"[{_SPACE}](?=[{_SPACE}](?!{re.escape(END_OF_TEXT)})[^{_SPACE}])")
 
     def __call__(self, text: str) -> np.ndarray:
-        seen, ids = self.seen, []
-        for word in [text] if self.odd.search(text) else text.replace(" ", "\0 ").split("\0"):
-            found = seen.get(word)
-            if found is None:
-                found = self.encode(word)
-                if len(word) < 64:
-                    if len(seen) >= self.REMEMBERED:
-                        seen.clear()
-                    seen[word] = found
-            ids += found
-        ids.append(END_OF_DOCUMENT)
-        return np.array(ids, "<u4")
+        edges = [0, *(m.end() for m in self.cut.finditer(text)), len(text)]
+        parts = [self.encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(edges, edges[1:])]
+        return np.concatenate((*parts, [END_OF_DOCUMENT]), dtype="<u4", casting="unsafe")
 
 
 @lru_cache(maxsize=1)
