@@ -8,13 +8,14 @@ of them each, have reached the threshold, and is counted for one full cycle from
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrecon.llm.scratch import keep
@@ -76,6 +77,15 @@ def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray,
         phrases[at], seen[at] = joined, reached[slot(joined)]
 
 
+def _share(spark: SparkSession, reached: np.ndarray) -> Broadcast:
+    """The table for all tasks; mostly empty, it is sent packed."""
+    return spark.sparkContext.broadcast(zlib.compress(reached, 1))
+
+
+def _unpack(table: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table.value), np.uint8)
+
+
 def _counted(parts: list[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for longest, since in sorted({part[:2] for part in parts}):
         phrases, counts = np.unique(np.concatenate([p for *key, p in parts if key == [longest, since]]), return_counts=True)
@@ -89,9 +99,9 @@ def _count_scan(table: Broadcast, scan: int, shards: int):
     """Count the occurrences of every phrase that is in its cycle during this ``scan``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
+        reached, parts, waiting = _unpack(table), [], 0
         for batch in slices(batches, "text"):
-            for length, _, since, phrases in chains(Words(batch), table.value):
+            for length, _, since, phrases in chains(Words(batch), reached):
                 for start in np.unique(since[since.astype(int) + shards > scan]).tolist():
                     parts.append((length == LONGEST, start, phrases[since == start]))
                     waiting += len(parts[-1][2])
@@ -126,11 +136,11 @@ def scan_in_cycles(texts: DataFrame, threshold: int, shards: int) -> np.ndarray:
     counts: list[DataFrame] = []
     scan, latest = 0, -1
     while scan <= latest + shards:
-        table = spark.sparkContext.broadcast(reached)
+        table = _share(spark, reached)
         part = texts.where(F.col("shard") == scan % shards).select("lang", "text")
         found = part.mapInArrow(_count_scan(table, scan, shards), "longest boolean, since int, phrase bigint, n bigint")
         counts = [*counts, keep(found, "phrase-counts")][-shards:]
-        table.unpersist()
+        table.destroy()
         running = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards)
         totals = running.groupBy("longest", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
         slots = _reached_slots(totals)
@@ -145,12 +155,13 @@ def _spell_out(table: Broadcast):
     """``lang, words, phrase, n``: the phrases found by the scans, as text, and the number of all words as a phrase of none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = _unpack(table)
         for batch in slices(batches, "text"):
             words, langs = Words(batch), batch.column("lang").to_pylist()
             text = words.data.tobytes()
             rows = [(langs[i], 0, b"", n) for i, n in enumerate(np.bincount(words.owner, minlength=len(langs)).tolist())]
-            for length, at, _, phrases in chains(words, table.value):
-                there = table.value[slot(phrases)] != NEVER
+            for length, at, _, phrases in chains(words, reached):
+                there = reached[slot(phrases)] != NEVER
                 at, phrases = at[there], phrases[there]
                 _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
                 at = at[first]
@@ -176,10 +187,12 @@ def frequent_phrases(docs: DataFrame, threshold: int = 100, shards: int = SHARDS
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
     texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(path)
     texts = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(path)
-    table = docs.sparkSession.sparkContext.broadcast(scan_in_cycles(texts, threshold, shards))
+    table = _share(docs.sparkSession, scan_in_cycles(texts, threshold, shards))
     spelt = texts.select("lang", "text").mapInArrow(_spell_out(table), "lang string, words int, phrase string, n bigint")
     total = spelt.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    return keep(total.where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
+    found = keep(total.where((F.col("n") >= threshold) | (F.col("words") == 0)), "phrases")
+    table.destroy()
+    return found
 
 
 def _words(start: int | Column, length: Column) -> Column:
