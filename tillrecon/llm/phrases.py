@@ -139,10 +139,13 @@ def scan_in_cycles(texts: DataFrame, threshold: int, shards: int) -> np.ndarray:
         table = _share(spark, reached)
         part = texts.where(F.col("shard") == scan % shards).select("lang", "text")
         found = part.mapInArrow(_count_scan(table, scan, shards), "longest boolean, since int, phrase bigint, n bigint")
+        found = found.groupBy("longest", "since", "phrase").agg(F.sum("n").alias("n"))
         counts = [*counts, keep(found, "phrase-counts")][-shards:]
         table.destroy()
         running = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards)
-        totals = running.groupBy("longest", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
+        # Whatever reaches the threshold in a cycle has its share of it in one scan at least.
+        likely = keep(running.where(F.col("n") * shards >= threshold).select("phrase").distinct(), "likely-phrases")
+        totals = running.join(likely, "phrase", "left_semi").groupBy("longest", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
         slots = _reached_slots(totals)
         if (slots[False] & (reached == NEVER)).any():
             latest = scan
