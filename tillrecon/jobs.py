@@ -20,8 +20,10 @@ from tillrecon.plans import analytics, approx, audit, bridge, diagnostics, evide
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import REPORT_COLUMNS, REPORT_DDL, Options
 from tillrecon.session import fresh_path, output_path
-from tillrecon.sources.sinks import read_report_csv, write_report_csv, write_table
+from tillrecon.sources.landing import refresh
+from tillrecon.sources.sinks import read_report_csv, write_report_csv, write_report_csvs, write_table
 from tillrecon.sources.tables import Tables
+from tillrecon.sources.tills import merge_tenders, replace_sites
 
 DAY = dt.date(2023, 12, 28)
 MONTH_START = dt.date(2023, 12, 1)
@@ -315,6 +317,27 @@ def reconciliation_all_days(
     return r.select("business_date", *REPORT_COLUMNS)
 
 
+def landed_folder_reconciliation(
+    spark: SparkSession, landing: str, out: str, tenders: DataFrame, sites: DataFrame, root: str | None = None,
+    listing: DataFrame | None = None, start: dt.date = MONTH_START, end: dt.date = MONTH_END,
+) -> DataFrame:
+    """The daily reports from a folder of raw files and the till database alone.
+
+    Loads what is new in ``landing``, the ``tenders`` posted since the last run and the site
+    directory into the tables under ``out``, and reports from these. Audits judge the files of
+    ``listing``, where that covers more than the folder. Writes a CSV file for each date under a
+    new folder of ``reports``, and the dates left out, with their findings, to ``skipped_dates``.
+    """
+    refresh(spark, landing, out, root)
+    merge_tenders(spark, tenders, out)
+    replace_sites(spark, sites, out)
+    if listing is not None:
+        write_table(listing, fresh_path(spark, "landing", "audited")).write.mode("overwrite").parquet(os.path.join(out, "landing_files.parquet"))
+    reports = write_table(reconciliation_all_days(spark, out, start, end), fresh_path(spark, "tables", "landed_reports"))
+    write_report_csvs(reports, fresh_path(spark, "reports", "landed"))
+    return reports
+
+
 def skipped_business_dates(
     spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
 ) -> DataFrame:

@@ -25,21 +25,16 @@ from pyspark.sql import functions as F
 from tillrecon.functions.dates import as_date
 from tillrecon.plans import audit, report
 from tillrecon.plans.report import REPORT_COLUMNS, Options
+from tillrecon.session import path_exists
 from tillrecon.sources.tables import Tables
 
 COMMIT_DDL = "business_date date, status string, committed_at timestamp, findings array<string>"
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def committed_dates(spark, history_path: str) -> DataFrame:
     """The commit log: one row per date and attempt that finished."""
     path = os.path.join(history_path, "commits")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], COMMIT_DDL)
     return spark.read.schema(COMMIT_DDL).parquet(path)
 
@@ -52,7 +47,7 @@ def _latest(spark, history_path: str) -> DataFrame:
 def read_history(spark, history_path: str) -> DataFrame:
     cols = ["business_date", *REPORT_COLUMNS]
     path = os.path.join(history_path, "data")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"business_date date, {report.REPORT_DDL}")
     valid = _latest(spark, history_path).where("status = 'committed'").select("business_date")
     return spark.read.parquet(path).join(valid, "business_date", "left_semi").select(*cols)

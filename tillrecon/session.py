@@ -37,3 +37,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A folder no earlier run has used, for outputs that must start empty."""
     return os.path.join(output_root(spark), *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -33,6 +33,15 @@ def write_report_csv(report: DataFrame, root: str, business_date: dt.date | str)
     return f"{root}/business_date={day.isoformat()}"
 
 
+def write_report_csvs(reports: DataFrame, root: str) -> None:
+    """Write the reports of many dates at once, each as one headered CSV file sorted by store."""
+    (
+        reports.repartition("business_date").sortWithinPartitions("business_date", "store")
+        .write.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .partitionBy("business_date").csv(root)
+    )
+
+
 def read_report_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).option("header", True).csv(path)
 
