@@ -6,8 +6,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillrecon import jobs
-from tillrecon.plans import diagnostics
+from tillrecon.plans import diagnostics, feeds
 from tillrecon.plans.mapping import master_map_ingest
+from tillrecon.sources.files import HEADER_NAMES
 from tillrecon.sources.tables import Tables
 from tillrecon.streaming.jobs import wallet_store_day_totals
 
@@ -30,6 +31,17 @@ def test_wallet_refund_lines(spark):
     assert got["FAILED"].amount_ref == Decimal("0.00") and got["FAILED"].amount_signed is None
 
 
+def test_ledger_headers_are_known_by_the_cells_they_have(spark):
+    # Made-up lines of a ledger export: a title, header lines that lack cells, and data.
+    d, names = dt.date(2023, 12, 28), ["Ledger", "Entry type long", "Source Short Name", "Voucher No", "Voucher Date", "Narration", "Balance SUM"]
+    headers = [names, [None, *names[1:]], [*names[:-1], None], [None] * 6 + ["Balance SUM"], [None, "Entry type long", *[None] * 5]]
+    data = [["Ledger", None, "S1", None, None, None, "1.00"], ["Credit Card Receivable", "POS Journal", "S2", None, None, "Narration", " "]]
+    rows = [("f", d, *cells) for cells in [["Collection summary", *[None] * 6], *headers, *data]]
+    raw = spark.createDataFrame(rows, "src_file string, load_date date, " + ", ".join(f"{c} string" for c in HEADER_NAMES["ledger"].values()))
+    got = {(r.ledger, r.source_short_name, r.balance_sum, r.counted) for r in feeds.ledger_clean(raw).collect()}
+    assert got == {("Ledger", "S1", Decimal("1.00"), False), ("Credit Card Receivable", "S2", None, True)}
+
+
 def test_refunds_and_payments_add_up_to_the_store_day_totals(spark, small):
     t = Tables(spark, small)
     refunds = jobs.wallet_refund_lines_by_store(spark, small)

@@ -10,9 +10,11 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
-from tillrecon.sources import files, workbook
+from tillrecon.plans.feeds import ledger_lines
+from tillrecon.sources import workbook
 from tillrecon.sources.files import HEADER_NAMES
-from tillrecon.sources.tables import Tables
+from tillrecon.sources.landing import ingest
+from tillrecon.sources.tables import FEED_TABLES, Tables
 
 import oracle
 
@@ -62,45 +64,6 @@ def _rows(df, cols):
     return oracle.normalise(df.select("src_file", "load_date", *cols).collect())
 
 
-def test_csv_with_trailing_delimiter(spark, small, tmp_path):
-    t, cols = _table(spark, small, "card_a_settlements", "card_a")
-    pdf = t.toPandas()
-    _write_delimited(pdf, str(tmp_path), cols, list(HEADER_NAMES["card_a"]), trailing=True)
-    got = files.scan_csv(spark, str(tmp_path / "landing"), "card_a", root=str(tmp_path))
-    assert _rows(got, cols) == _rows(t, cols)
-
-
-def test_tab_separated_file_named_xlsb(spark, small, tmp_path):
-    t, cols = _table(spark, small, "card_b_settlements", "card_b")
-    _write_delimited(t.toPandas(), str(tmp_path), cols, list(HEADER_NAMES["card_b"]), sep="\t")
-    got = files.scan_tsv(spark, str(tmp_path / "landing"), "card_b", root=str(tmp_path))
-    # Spaces-only amounts are text, not NULL, and must survive the round trip.
-    assert _rows(got, cols) == _rows(t, cols)
-
-
-def test_latin1_csv_all_text(spark, small, tmp_path):
-    t, cols = _table(spark, small, "wallet_payments", "wallet")
-    data = _with_accented_row(_latin1_only(t.toPandas(), cols), cols)
-    _write_delimited(data, str(tmp_path), cols, list(HEADER_NAMES["wallet"]), encoding="latin-1")
-    got = files.scan_csv_strings(spark, str(tmp_path / "landing"), "wallet", root=str(tmp_path))
-    want = spark.createDataFrame(data.astype(object).where(data.notna(), None), t.schema)
-    assert _rows(got, cols) == _rows(want, cols)
-    assert got.where(F.exists(F.array(*cols), lambda c: c.contains("Caf\u00e9"))).count() == 1
-
-
-def test_csv_with_title_line(spark, small, tmp_path):
-    t, cols = _table(spark, small, "ledger_entries", "ledger")
-    data = _latin1_only(t.where(~((F.col("ledger") == "Ledger") | F.col("entry_type_long").isNull())).toPandas(), cols)
-    _write_delimited(data, str(tmp_path), cols, list(HEADER_NAMES["ledger"]), encoding="latin-1", preamble="Collection ledger summary")
-    got = files.scan_csv_preamble(spark, str(tmp_path / "landing"), "ledger", root=str(tmp_path))
-    from tillrecon.plans.feeds import ledger_lines
-
-    assert got.count() == len(data) + 2 * data["src_file"].nunique()
-    assert _rows(ledger_lines(got), cols) == oracle.normalise(
-        spark.createDataFrame(data).select("src_file", "load_date", *cols).collect()
-    )
-
-
 # --- workbooks ---------------------------------------------------------------------------
 
 def _col_letter(i: int) -> str:
@@ -135,46 +98,59 @@ def write_xlsx(path: str, sheets: list[tuple[str, list[list]]]) -> None:
                        f'<sheetData>{"".join(body)}</sheetData></worksheet>')
 
 
-def test_finance_workbook(spark, small, tmp_path):
-    t, cols = _table(spark, small, "finance_invoices", "finance")
-    pdf = t.toPandas()
-    # Rows that are entirely empty cannot be told apart from spacer rows in a sheet.
-    pdf = pdf[pdf[cols].notna().any(axis=1)]
-    for src, part in pdf.groupby("src_file"):
-        rows = [list(HEADER_NAMES["finance"])] + [list(r) for r in part[cols].itertuples(index=False)]
-        write_xlsx(str(tmp_path / src), [("Sheet1", rows)])
-    got = workbook.scan_workbook_feed(spark, str(tmp_path / "landing"), "finance", root=str(tmp_path))
-    assert _rows(got, cols) == oracle.normalise(spark.createDataFrame(pdf).select("src_file", "load_date", *cols).collect())
-
-
-def test_collection_export_with_header_on_fourth_row(spark, small, tmp_path):
-    t, cols = _table(spark, small, "pos_collections", "pos_export")
-    pdf = t.where(F.col("load_date") == "2023-12-28").toPandas()
-    for src, part in pdf.groupby("src_file"):
-        rows = [["POS collection"], ["2023-12-28"], []] + [list(HEADER_NAMES["pos_export"])]
-        rows += [list(r) for r in part[cols].itertuples(index=False)]
-        write_xlsx(str(tmp_path / src), [("Collections", rows)])
-    got = workbook.scan_workbook_feed(spark, str(tmp_path / "landing"), "pos_export", header_row=4, root=str(tmp_path))
-    assert _rows(got, cols) == _rows(t.where(F.col("load_date") == "2023-12-28"), cols)
-
-
-def test_master_workbook_sheets_and_order(spark, small, tmp_path):
-    mm = Tables(spark, small).master_map
-    pdf = mm.toPandas().sort_values(["sheet_no", "ordinal"])
-    sheets = []
+def _master_sheets(mapping) -> list[tuple[str, list[list]]]:
+    pdf, sheets = mapping.toPandas().sort_values(["sheet_no", "ordinal"]), []
     for pos in range(15):
-        if pos not in workbook.MASTER_SHEETS:
-            sheets.append((f"S{pos}", [["other"]]))
-            continue
-        header_row, key_text, store_text = workbook.MASTER_SHEETS[pos]
+        header_row, key_text, store_text = workbook.MASTER_SHEETS.get(pos, (1, "other", "names"))
         part = pdf[pdf.sheet_no == pos]
         rows = [["Terminal master"]] * (header_row - 1) + [["#", key_text, store_text]]
         rows += [[i, k, s] for i, k, s in zip(part.ordinal, part.map_key, part.store)]
-        sheets.append((part.sheet_name.iloc[0], rows))
-    write_xlsx(str(tmp_path / "master.xlsx"), sheets)
-    got = workbook.scan_master_workbook(spark, str(tmp_path))
-    want = mm.select("sheet_no", "sheet_name", "ordinal", "map_key", "store")
-    assert oracle.normalise(got.drop("remarks").collect()) == oracle.normalise(want.collect())
+        sheets.append((part.sheet_name.iloc[0] if len(part) else f"S{pos}", rows))
+    return sheets
+
+
+@pytest.fixture(scope="module")
+def landed(spark, small, tmp_path_factory):
+    """What was written for each feed, as the providers format it, and the tables loaded from it."""
+    folder, written = tmp_path_factory.mktemp("landed"), {}
+    for feed, table in FEED_TABLES.items():
+        t, cols = _table(spark, small, table, feed)
+        names = list(HEADER_NAMES[feed])
+        if feed == "ledger":
+            t = ledger_lines(t)
+        pdf = t.toPandas()
+        if feed in ("wallet", "ledger"):
+            pdf = _with_accented_row(_latin1_only(pdf, cols), cols)
+            preamble = "Collection ledger summary" if feed == "ledger" else None
+            _write_delimited(pdf, str(folder), cols, names, encoding="latin-1", preamble=preamble)
+        elif feed in ("card_a", "card_b"):
+            _write_delimited(pdf, str(folder), cols, names, sep="\t" if feed == "card_b" else ",", trailing=feed == "card_a")
+        else:
+            # The collection export's header is its fourth row.
+            title = [["POS collection"], ["December"], []] if feed == "pos_export" else []
+            for src, part in pdf.groupby("src_file"):
+                write_xlsx(str(folder / src), [("Sheet1", title + [names] + [list(r) for r in part[cols].itertuples(index=False)])])
+        written[feed] = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), t.schema)
+    write_xlsx(str(folder / "landing" / "master" / "map.xlsb"), _master_sheets(Tables(spark, small).master_map))
+    return written, ingest(spark, str(folder / "landing"), str(folder / "tables"), root=str(folder))
+
+
+@pytest.mark.parametrize("feed", FEED_TABLES)
+def test_every_line_comes_back_as_written(landed, feed):
+    written, tables = landed
+    cols = list(HEADER_NAMES[feed].values())
+    # A wrong ending, such as that of a ledger file named .xls, rejects the whole file.
+    bad = tables.read("rejected_files").select(F.col("path").alias("src_file"))
+    want = written[feed].join(bad, "src_file", "left_anti")
+    assert want.count() > 0 and _rows(tables.feed(feed), cols) == _rows(want, cols)
+    if feed in ("wallet", "ledger"):
+        assert tables.feed(feed).where(F.exists(F.array(*cols), lambda c: c.contains("Caf\u00e9"))).count() > 0
+
+
+def test_mapping_sheets_keep_their_order(spark, small, landed):
+    columns = ["sheet_no", "sheet_name", "ordinal", "map_key", "store"]
+    want = Tables(spark, small).master_map.select(*columns)
+    assert oracle.normalise(landed[1].master_map.select(*columns).collect()) == oracle.normalise(want.collect())
 
 
 def test_report_csv_keeps_outer_spaces_and_replaces_only_its_date(spark, tmp_path):
@@ -192,15 +168,3 @@ def test_report_csv_keeps_outer_spaces_and_replaces_only_its_date(spark, tmp_pat
     assert sorted(r.store for r in read_report_csv(spark, p1, REPORT_DDL).collect()) == ["Mall Rd", "Mall Rd "]
     assert read_report_csv(spark, p2, REPORT_DDL).count() == 2
     assert len([f for f in os.listdir(p2) if f.endswith(".csv")]) == 1
-
-
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    # Made-up files whose columns stand in different orders.
-    day = tmp_path / "landing" / "card_b" / "2023-12-28"
-    day.mkdir(parents=True)
-    by_name = {column: header for header, column in HEADER_NAMES["card_b"].items()}
-    line = {"terminal_number": "T1", "domestic_amt": "10.00", "tran_date": "28/12/2023"}
-    for name, order in (("a.xlsb", [*line]), ("b.xlsb", [*line][::-1])):
-        (day / name).write_text("\t".join(by_name[c] for c in order) + "\n" + "\t".join(line[c] for c in order) + "\n")
-    got = files.scan_tsv(spark, str(tmp_path / "landing"), "card_b", root=str(tmp_path)).select(*line).collect()
-    assert [r.asDict() for r in got] == [line, line]

@@ -19,7 +19,6 @@ from tillrecon.functions.dates import (
     day_after_start,
     day_start,
     parse_date,
-    parse_date_any,
     parse_iso_timestamp,
     parse_timestamp,
     truncate_to_date,
@@ -30,7 +29,7 @@ from tillrecon.functions.text import canonical_name, key_to_string, strip_apostr
 __all__ = [
     "MONEY", "add_amounts", "as_date", "canonical_name", "coerce_amount", "comma_tolerant_amount",
     "day_after_start", "day_start", "difference", "extract_decimal_sum", "fill_zero", "is_blank",
-    "key_to_string", "money", "parse_amount_strict", "parse_date", "parse_date_any",
+    "key_to_string", "money", "parse_amount_strict", "parse_date",
     "parse_iso_timestamp", "parse_timestamp", "row_sum", "signed_amount", "strip_apostrophes",
     "truncate_to_date", "variance_direction", "zero",
 ]

@@ -65,21 +65,6 @@ def parse_timestamp(c: Column | str, what: str = "transaction time") -> Column:
     return _fail_unless(col, p, value, what).cast("timestamp_ntz")
 
 
-def parse_date_any(c: Column | str, formats: list[str], what: str = "date") -> Column:
-    """First of ``formats`` (Spark datetime patterns) that reads the text.
-
-    For feeds whose date layout is not fixed; a non-NULL value that fits none
-    of the formats fails the job.
-    """
-    col = _col(c)
-    tried = F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])
-    return F.when(col.isNull(), F.lit(None)).otherwise(
-        F.when(tried.isNotNull(), tried).otherwise(
-            F.raise_error(F.concat(F.lit(f"unreadable {what}: "), col))
-        )
-    )
-
-
 def truncate_to_date(c: Column | str) -> Column:
     return F.to_date(_col(c))
 

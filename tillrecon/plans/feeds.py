@@ -39,7 +39,8 @@ from tillrecon.functions.text import strip_apostrophes
 from tillrecon.operators.aggregates import sum_by
 from tillrecon.operators.joins import map_keys_preserved, map_to_store
 from tillrecon.operators.relational import exclude_values, filter_business_date, time_range
-from tillrecon.rules import COUNTED_ENTRY_TYPE, COUNTED_LEDGER, COUNTED_TENDERS, EXCLUDED_STORES, GRAND_TOTAL, LEDGER_HEADER
+from tillrecon.rules import COUNTED_ENTRY_TYPE, COUNTED_LEDGER, COUNTED_TENDERS, EXCLUDED_STORES, GRAND_TOTAL
+from tillrecon.sources.files import HEADER_NAMES
 
 Day = dt.date | str
 
@@ -274,8 +275,12 @@ def ledger_lines(raw: DataFrame) -> DataFrame:
         & F.col("voucher_no").isNull() & F.col("voucher_date").isNull()
         & F.col("narration").isNull() & F.col("balance_sum").isNull()
     )
-    header = (F.col("ledger") == LEDGER_HEADER["ledger"]) & (F.col("balance_sum") == LEDGER_HEADER["balance_sum"])
-    return raw.where(~F.coalesce(title | header, F.lit(False)))
+    # A header line may lack cells, but those it has name their own columns.
+    names = HEADER_NAMES["ledger"].items()
+    header = F.coalesce(*[F.col(column) for _, column in names]).isNotNull()
+    for name, column in names:
+        header &= F.coalesce(F.col(column) == name, F.lit(True))
+    return raw.where(~(title | header))
 
 
 def ledger_counted(ledger: str, entry_type: str) -> object:

@@ -8,7 +8,7 @@ w AS (SELECT src_file, count(*) AS c FROM wallet_payments
       GROUP BY src_file, load_date, original_mid, txn_id, transaction_date, amount, status, pay_mode, device_sn, remarks),
 l AS (SELECT src_file, count(*) AS c FROM ledger_entries
       WHERE NOT COALESCE((entry_type_long IS NULL AND source_short_name IS NULL AND voucher_no IS NULL AND voucher_date IS NULL
-                          AND narration IS NULL AND balance_sum IS NULL) OR (ledger = 'Ledger' AND balance_sum = 'Balance SUM'), false)
+                          AND narration IS NULL AND balance_sum IS NULL) OR {ledger_header}, false)
       GROUP BY src_file, load_date, ledger, entry_type_long, source_short_name, voucher_no, voucher_date, narration, balance_sum),
 p AS (SELECT src_file, count(*) AS c FROM pos_collections
       WHERE NOT COALESCE(site_name = 'Grand Total' AND mop IS NULL, false)

@@ -5,4 +5,4 @@ FROM ledger_entries
 WHERE NOT COALESCE(
         (entry_type_long IS NULL AND source_short_name IS NULL AND voucher_no IS NULL AND voucher_date IS NULL
          AND narration IS NULL AND balance_sum IS NULL)
-     OR (ledger = 'Ledger' AND balance_sum = 'Balance SUM'), false)
+     OR {ledger_header}, false)

@@ -4,5 +4,5 @@ SELECT ledger, entry_type_long, count(*) AS line_count,
 FROM ledger_entries
 WHERE load_date = DATE '{start}'
   AND NOT COALESCE((entry_type_long IS NULL AND source_short_name IS NULL AND voucher_no IS NULL AND voucher_date IS NULL
-                    AND narration IS NULL AND balance_sum IS NULL) OR (ledger = 'Ledger' AND balance_sum = 'Balance SUM'), false)
+                    AND narration IS NULL AND balance_sum IS NULL) OR {ledger_header}, false)
 GROUP BY 1, 2

@@ -3,7 +3,7 @@ WITH texts AS (
     UNION SELECT store, 'master_map' FROM master_map
     UNION SELECT source_short_name, 'ledger' FROM ledger_entries
     WHERE NOT COALESCE((entry_type_long IS NULL AND source_short_name IS NULL AND voucher_no IS NULL AND voucher_date IS NULL
-                        AND narration IS NULL AND balance_sum IS NULL) OR (ledger = 'Ledger' AND balance_sum = 'Balance SUM'), false)
+                        AND narration IS NULL AND balance_sum IS NULL) OR {ledger_header}, false)
     UNION SELECT site_name, 'pos_export' FROM pos_collections WHERE NOT COALESCE(site_name = 'Grand Total', false)
 ), per_text AS (
     SELECT variant, list_sort(list(DISTINCT source)) AS sources,

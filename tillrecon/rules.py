@@ -45,8 +45,5 @@ REQUIRED_HEADERS = {
     "pos_export": ("Site Name", "MOP", "COLLECTION"),
 }
 
-# The ledger export's own header line, recognised by content.
-LEDGER_HEADER = {"ledger": "Ledger", "balance_sum": "Balance SUM"}
-
 # The POS collection export's closing row.
 GRAND_TOTAL = "Grand Total"

@@ -1,12 +1,4 @@
-"""Readers for the landed files, producing the raw-line tables the feed jobs read.
-
-Each reader returns one row per data line with every field as text, plus
-``src_file`` (the file's path, relative to the landing root when one is
-given) and ``load_date`` (the date folder ``.../<yyyy-MM-dd>/`` the file
-landed in). Columns are renamed from the file's header text to the table's
-column names; a header column the feed does not know is ignored and a known
-column missing from a file reads as NULL, so the landing header audit, not the
-reader, decides whether a file is usable.
+"""What landed files look like: the names of their columns, and their paths.
 
 Only empty fields read as NULL. Texts such as ``n/a`` or ``-`` stay text: the
 feed jobs decide how each field reads, and the diagnostics report them.
@@ -14,11 +6,8 @@ feed jobs decide how each field reads, and the diagnostics report them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # File header text → table column, per feed, in table column order.
 HEADER_NAMES: dict[str, dict[str, str]] = {
@@ -76,76 +65,3 @@ def source_path() -> Column:
     as a plus rather than decoded as a space.
     """
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-
-
-def _by_position(df: DataFrame, feed: str, root: str | None) -> DataFrame:
-    path = source_path()
-    cols = [F.col(f"_c{i}").alias(name) for i, name in enumerate(HEADER_NAMES[feed].values())]
-    return df.select(relative_path(path, root).alias("src_file"), landing_date(path).alias("load_date"), *cols)
-
-
-def _reader(spark: SparkSession, sep: str, encoding: str, header: bool):
-    return (
-        spark.read.option("header", header)
-        .option("inferSchema", False)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-    )
-
-
-#: Cells read from a line of delimited text.
-MOST_COLUMNS = 200
-
-
-def scan_csv(
-    spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None,
-    encoding: str = "UTF-8", sep: str = ",",
-) -> DataFrame:
-    """Headered delimited text, each file read by its own header, in whatever column order. A trailing delimiter on the header or the lines is ignored.
-
-    ``paths`` may be files, globs or folders; folders are read with every file
-    below them (the landing layout is ``<feed>/<yyyy-MM-dd>/<file>``).
-    """
-    names = HEADER_NAMES[feed]
-    columns = [f"_c{i}" for i in range(MOST_COLUMNS)]
-    raw = _reader(spark, sep, encoding, False).schema(", ".join(f"{c} string" for c in columns)).csv(paths)
-    lines = raw.select(source_path().alias("_path"), F.array(*columns).alias("_cells"))
-    # A header is the line that holds names of the feed's columns; each file's lines are read by its own.
-    is_header = F.size(F.array_intersect("_cells", F.array(*[F.lit(h) for h in names]))) >= min(2, len(names))
-    headers = lines.where(is_header).groupBy("_path").agg(F.any_value("_cells").alias("_header"))
-    body = lines.where(~is_header).join(headers, "_path", "left")
-    place = lambda header: F.nullif(F.array_position("_header", F.lit(header)), F.lit(0)).cast("int")
-    return body.select(
-        relative_path(F.col("_path"), root).alias("src_file"), landing_date(F.col("_path")).alias("load_date"),
-        *[F.element_at("_cells", place(header)).alias(name) for header, name in names.items()],
-    )
-
-
-def scan_tsv(spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None) -> DataFrame:
-    """Tab-separated text with a header line, whatever the file name's ending (acquirer B's ``.xlsb``)."""
-    return scan_csv(spark, paths, feed, root, sep="\t")
-
-
-def scan_csv_strings(spark: SparkSession, paths: str | Sequence[str], feed: str, root: str | None = None) -> DataFrame:
-    """Latin-1 CSV with every field read as text (the wallet provider's files)."""
-    return scan_csv(spark, paths, feed, root, encoding=LATIN_1)
-
-
-def scan_csv_preamble(
-    spark: SparkSession, paths: str | Sequence[str], feed: str = "ledger", root: str | None = None,
-    encoding: str = LATIN_1,
-) -> DataFrame:
-    """Latin-1 CSV whose header is its second line, read by position.
-
-    The title line and the header line come through as rows (the title with
-    only its first field set); jobs drop them by their content, since a split
-    file has no reliable line numbers.
-    """
-    n = len(HEADER_NAMES[feed])
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n)])
-    raw = _reader(spark, ",", encoding, False).schema(schema).csv(paths)
-    return _by_position(raw, feed, root)

@@ -16,18 +16,19 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from array import array
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillrecon.sources.files import HEADER_NAMES, landing_date, relative_path
-
 ROWS_DDL = "path string, sheet_index int, sheet_name string, row_number int, cells array<string>"
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
@@ -39,48 +40,70 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
-def _cell_text(c, shared: list[str]) -> str | None:
+class SharedTexts:
+    """The texts that a workbook's cells refer to by number, end to end in one buffer."""
+
+    def __init__(self, part: IO[bytes] | None):
+        self.texts, self.ends = bytearray(), array("Q", [0])
+        for entry in _elements(part, f"{_MAIN}si") if part else ():
+            self.texts += "".join(t.text or "" for t in entry.iter(f"{_MAIN}t")).encode()
+            self.ends.append(len(self.texts))
+
+    def __getitem__(self, i: int) -> str:
+        return self.texts[self.ends[i] : self.ends[i + 1]].decode()
+
+
+def _cell_text(c: ElementTree.Element, shared: SharedTexts) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-    v = c.find("m:v", _NS)
-    if v is None or v.text is None:
+        return "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+    text = c.findtext(f"{_MAIN}v")
+    if not text:
         return None
     if kind == "s":
-        return shared[int(v.text)]
-    if kind in ("str", "b", "e"):
-        return v.text
-    text = v.text
+        return shared[int(text)]
     # Whole numbers stored as floats (ids typed into a sheet) read without ".0".
-    if re.fullmatch(r"-?\d+\.0+", text):
-        text = text.split(".")[0]
-    return text
+    return text if kind in ("str", "b", "e") else re.sub(r"^(-?\d+)\.0+$", r"\1", text)
+
+
+def _elements(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in turn; each is dropped before the next is read."""
+    above: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag == name:
+            yield element
+            above[-1].clear()
 
 
 def read_xlsx(path: str, content: bytes) -> Iterator[tuple]:
-    """Yield (path, sheet_index, sheet_name, row_number, cells) for every row of every sheet."""
+    """Yield (path, sheet_index, sheet_name, row_number, cells) for every row of every sheet.
+
+    Sheets are unpacked as they are read, so memory holds the packed file, its shared texts and one row.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        shared = SharedTexts(z.open("xl/sharedStrings.xml") if "xl/sharedStrings.xml" in z.namelist() else None)
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels}
-        for idx, sheet in enumerate(wb.find("m:sheets", _NS)):
+        for idx, sheet in enumerate(wb.find(f"{_MAIN}sheets")):
             target = targets[sheet.get(_REL)].lstrip("/")
-            part = target if target.startswith("xl/") else f"xl/{target}"
-            root = ElementTree.fromstring(z.read(part))
-            for row in root.iter(f"{{{_NS['m']}}}row"):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    m = _REF.match(c.get("r", ""))
-                    pos = _col_index(m.group(1)) if m else len(cells)
-                    cells[pos] = _cell_text(c, shared)
-                width = max(cells) + 1 if cells else 0
-                yield (path, idx, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)])
+            with z.open(target if target.startswith("xl/") else f"xl/{target}") as part:
+                for row in _elements(part, f"{_MAIN}row"):
+                    cells: dict[int, str | None] = {}
+                    for c in row.findall(f"{_MAIN}c"):
+                        m = _REF.match(c.get("r", ""))
+                        pos = _col_index(m.group(1)) if m else len(cells)
+                        cells[pos] = _cell_text(c, shared)
+                    width = max(cells) + 1 if cells else 0
+                    yield (path, idx, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)])
+
+
+#: Rows that leave a task together.
+ROWS_TOGETHER = 10_000
 
 
 def _unpack(skip_unreadable: bool):
@@ -88,17 +111,17 @@ def _unpack(skip_unreadable: bool):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    rows = list(read_xlsx(path, content))
+                    rows = read_xlsx(path, content)
+                    while part := list(islice(rows, ROWS_TOGETHER)):
+                        yield pd.DataFrame(part, columns=["path", "sheet_index", "sheet_name", "row_number", "cells"])
                 except (zipfile.BadZipFile, KeyError):
                     if not skip_unreadable:
                         raise
-                    continue
-                yield pd.DataFrame(rows, columns=["path", "sheet_index", "sheet_name", "row_number", "cells"])
 
     return unpack
 
 
-def scan_workbook_rows(spark: SparkSession, paths: str, glob: str = "*.xlsx", skip_unreadable: bool = False) -> DataFrame:
+def scan_workbook_rows(spark: SparkSession, paths: str | list[str], glob: str = "*.xlsx", skip_unreadable: bool = False) -> DataFrame:
     """Every row of every sheet of the workbooks under ``paths``.
 
     A file that is no ``.xlsx`` workbook inside fails the job, or has no rows with ``skip_unreadable``.
@@ -128,15 +151,6 @@ def sheet_table(rows: DataFrame, sheet_index: int, header_row: int, names: dict[
     return data.select("path", "sheet_name", ordinal.alias("ordinal"), *cols)
 
 
-def scan_workbook_feed(
-    spark: SparkSession, paths: str, feed: str, sheet_index: int = 0, header_row: int = 1, root: str | None = None
-) -> DataFrame:
-    """A workbook feed (finance invoices, POS collection export) as raw text lines."""
-    t = sheet_table(scan_workbook_rows(spark, paths), sheet_index, header_row, HEADER_NAMES[feed])
-    p = F.col("path")
-    return t.select(relative_path(p, root).alias("src_file"), landing_date(p).alias("load_date"), *HEADER_NAMES[feed].values())
-
-
 # Master workbook sheets: position → (header row, id header, store header), as the sheets are laid out.
 MASTER_SHEETS = {
     11: (1, "TID", "LOCATION NAME"),
@@ -175,8 +189,3 @@ def master_sheets(rows: DataFrame, sheets: dict = MASTER_SHEETS) -> DataFrame:
         )
         out = t if out is None else out.unionByName(t)
     return out
-
-
-def scan_master_workbook(spark: SparkSession, paths: str, sheets: dict = MASTER_SHEETS) -> DataFrame:
-    """The master workbook's mapping sheets as ``master_map`` rows (sheet_no, sheet_name, ordinal, map_key, store)."""
-    return master_sheets(scan_workbook_rows(spark, paths), sheets)
