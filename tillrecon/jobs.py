@@ -16,11 +16,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillrecon.operators.relational import filter_business_date
 from tillrecon.plans import analytics, approx, audit, bridge, diagnostics, evidence, feeds, matching, payouts, report
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import REPORT_COLUMNS, REPORT_DDL, Options
+from tillrecon.rules import COUNTED_TENDERS
 from tillrecon.session import fresh_path, output_path
 from tillrecon.sources.landing import refresh
+from tillrecon.sources.maintained import maintained, maintained_path
 from tillrecon.sources.sinks import read_report_csv, write_report_csv, write_report_csvs, write_table
 from tillrecon.sources.tables import Tables
 from tillrecon.sources.tills import merge_tenders, replace_sites
@@ -40,9 +43,8 @@ def _gated_report(spark: SparkSession, tables_dir: str, day: dt.date, opts: Opti
 # ------------------------------------------------------------------ mapping and audits
 
 def master_map_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the four mapping sheets once and keep them as a table for the feed jobs."""
-    m = master_map_ingest(Tables(spark, tables_dir).master_map)
-    return write_table(m, fresh_path(spark, "tables", "master_map_ingest"))
+    """The four mapping sheets as one lasting table that the feed jobs read; made again when the workbook has changed."""
+    return maintained(Tables(spark, tables_dir).master_map, master_map_ingest, maintained_path(spark, tables_dir, "master_map"))
 
 
 def landing_extension_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,34 +57,44 @@ def landing_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ clean tables
 
-def _clean_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, fresh_path(spark, "tables", name))
+CLEAN = {
+    "card_a": feeds.card_a_clean, "card_b": feeds.card_b_clean, "finance": feeds.finance_clean,
+    "wallet": feeds.wallet_clean, "ledger": feeds.ledger_clean, "pos_export": feeds.pos_collection_clean,
+}
+
+
+def clean_lines(spark: SparkSession, tables_dir: str, feed: str, day: dt.date | None = None) -> DataFrame:
+    """A feed's typed lines of one landing date, or of all, from its lasting table.
+
+    The table is kept by landing date; dates whose source files have changed are typed again first.
+    """
+    raw = Tables(spark, tables_dir).feed(feed)
+    raw = raw if day is None else filter_business_date(raw, "load_date", day)
+    return maintained(raw, CLEAN[feed], maintained_path(spark, tables_dir, feed), F.col("load_date"))
 
 
 def card_a_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(spark, "card_a_clean", feeds.card_a_clean(Tables(spark, tables_dir).card_a_settlements))
+    return clean_lines(spark, tables_dir, "card_a")
 
 
 def card_b_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(spark, "card_b_clean", feeds.card_b_clean(Tables(spark, tables_dir).card_b_settlements))
+    return clean_lines(spark, tables_dir, "card_b")
 
 
 def finance_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(spark, "finance_clean", feeds.finance_clean(Tables(spark, tables_dir).finance_invoices))
+    return clean_lines(spark, tables_dir, "finance")
 
 
 def wallet_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(spark, "wallet_clean", feeds.wallet_clean(Tables(spark, tables_dir).wallet_payments))
+    return clean_lines(spark, tables_dir, "wallet")
 
 
 def ledger_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(spark, "ledger_clean", feeds.ledger_clean(Tables(spark, tables_dir).ledger_entries))
+    return clean_lines(spark, tables_dir, "ledger")
 
 
 def pos_collection_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean_job(
-        spark, "pos_collection_clean", feeds.pos_collection_clean(Tables(spark, tables_dir).pos_collections)
-    )
+    return clean_lines(spark, tables_dir, "pos_export")
 
 
 # ------------------------------------------------------------------ per-feed store totals
@@ -100,41 +112,40 @@ def pos_site_tender_totals(spark: SparkSession, tables_dir: str, day: dt.date =
 
 
 def ledger_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    audit.assert_day_passes(t.landing_files, day)
-    return feeds.ledger_store_totals(feeds.ledger_payments(t.ledger_entries, day)).select("store", "ledger_amt")
+    audit.assert_day_passes(Tables(spark, tables_dir).landing_files, day)
+    counted = clean_lines(spark, tables_dir, "ledger", day).where("counted")
+    lines = counted.select(F.col("load_date").alias("business_date"), F.col("source_short_name").alias("key"), F.col("balance_sum").alias("amount"))
+    return feeds.ledger_store_totals(lines).select("store", "ledger_amt")
 
 
 def card_a_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    audit.assert_day_passes(t.landing_files, day)
-    m = feed_mapping(master_map_ingest(t.master_map), "card_a")
-    totals = feeds.card_a_store_totals(feeds.card_a_payments(t.card_a_settlements, day), m)
+    audit.assert_day_passes(Tables(spark, tables_dir).landing_files, day)
+    m = feed_mapping(master_map_ingest_job(spark, tables_dir), "card_a")
+    totals = feeds.card_a_store_totals(feeds.card_a_kept(clean_lines(spark, tables_dir, "card_a", day), day), m)
     return totals.select("store", "card_a_amt")
 
 
 def card_b_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    audit.assert_day_passes(t.landing_files, day)
-    m = feed_mapping(master_map_ingest(t.master_map), "card_b")
-    totals = feeds.card_b_store_totals(feeds.card_b_payments(t.card_b_settlements, day), m, day)
-    return totals.select("store", "card_b_amt")
+    audit.assert_day_passes(Tables(spark, tables_dir).landing_files, day)
+    m = feed_mapping(master_map_ingest_job(spark, tables_dir), "card_b")
+    lines = clean_lines(spark, tables_dir, "card_b", day).select(
+        F.col("load_date").alias("business_date"), F.col("terminal_number").alias("key"), "amount"
+    )
+    return feeds.card_b_store_totals(lines, m, day).select("store", "card_b_amt")
 
 
 def finance_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    audit.assert_day_passes(t.landing_files, day)
-    m = feed_mapping(master_map_ingest(t.master_map), "finance")
-    totals = feeds.finance_store_totals(feeds.finance_payments(t.finance_invoices, day), m)
+    audit.assert_day_passes(Tables(spark, tables_dir).landing_files, day)
+    m = feed_mapping(master_map_ingest_job(spark, tables_dir), "finance")
+    totals = feeds.finance_store_totals(feeds.finance_kept(clean_lines(spark, tables_dir, "finance", day), day), m)
     return totals.select("store", "finance_amt")
 
 
 def wallet_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY, amount: str = "fragments") -> DataFrame:
-    t = Tables(spark, tables_dir)
-    audit.assert_day_passes(t.landing_files, day)
-    m = feed_mapping(master_map_ingest(t.master_map), "wallet")
-    totals = feeds.wallet_store_totals(feeds.wallet_payments(t.wallet_payments, day, amount=amount), m)
-    return totals.select("store", "wallet_amt")
+    audit.assert_day_passes(Tables(spark, tables_dir).landing_files, day)
+    m = feed_mapping(master_map_ingest_job(spark, tables_dir), "wallet")
+    kept = feeds.wallet_kept(clean_lines(spark, tables_dir, "wallet", day), day, amount=amount)
+    return feeds.wallet_store_totals(kept, m).select("store", "wallet_amt")
 
 
 def wallet_totals_signed_amounts(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
@@ -143,9 +154,9 @@ def wallet_totals_signed_amounts(spark: SparkSession, tables_dir: str, day: dt.d
 
 
 def pos_collection_store_totals(spark: SparkSession, tables_dir: str, day: dt.date = DAY) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    totals = feeds.pos_collection_store_totals(feeds.pos_collection_payments(t.pos_collections, day))
-    return totals.select("store", "pos_amt")
+    counted = clean_lines(spark, tables_dir, "pos_export", day).where(F.col("mop").isin(list(COUNTED_TENDERS)))
+    lines = counted.select(F.col("load_date").alias("business_date"), F.col("site_name").alias("key"), F.col("collection").alias("amount"))
+    return feeds.pos_collection_store_totals(lines).select("store", "pos_amt")
 
 
 # ------------------------------------------------------------------ the daily report

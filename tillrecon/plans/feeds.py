@@ -87,9 +87,12 @@ def card_a_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def card_a_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
-    end = end or start
-    clean = card_a_clean(_scan_days(raw, start, end, basis))
-    kept = _by_basis(clean, start, end, basis, "tran_day")
+    return card_a_kept(card_a_clean(_scan_days(raw, start, end or start, basis)), start, end, basis)
+
+
+def card_a_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
+    """The typed lines that count for the range."""
+    kept = _by_basis(clean, start, end or start, basis, "tran_day")
     return kept.select("business_date", F.col("tid").alias("key"), fill_zero("net_amount").alias("amount"))
 
 
@@ -164,9 +167,12 @@ def finance_clean(raw: DataFrame) -> DataFrame:
 
 
 def finance_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
-    end = end or start
-    clean = finance_clean(_scan_days(raw, start, end, basis))
-    kept = _by_basis(clean, start, end, basis, "invoice_day")
+    return finance_kept(finance_clean(_scan_days(raw, start, end or start, basis)), start, end, basis)
+
+
+def finance_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
+    """The typed invoices that count for the range."""
+    kept = _by_basis(clean, start, end or start, basis, "invoice_day")
     return kept.select("business_date", F.col("supplier_id").alias("key"), F.col("invoice_amt").alias("amount"))
 
 
@@ -207,9 +213,14 @@ def wallet_payments(
     raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments"
 ) -> DataFrame:
     """Kept wallet lines; ``amount="signed"`` reads each amount as one signed number (NULL → 0)."""
-    end = end or start
-    clean = wallet_clean(_scan_days(raw, start, end, basis)).withColumn("txn_day", F.to_date("transaction_at"))
-    kept = _by_basis(clean, start, end, basis, "txn_day")
+    return wallet_kept(wallet_clean(_scan_days(raw, start, end or start, basis)), start, end, basis, amount)
+
+
+def wallet_kept(
+    clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments"
+) -> DataFrame:
+    """The typed lines that count for the range."""
+    kept = _by_basis(clean.withColumn("txn_day", F.to_date("transaction_at")), start, end or start, basis, "txn_day")
     if amount == "fragments":
         amt = F.col("amount_ref")
     elif amount == "signed":
