@@ -52,3 +52,10 @@ def test_refunds_and_payments_add_up_to_the_store_day_totals(spark, small):
     total = lambda df, amount: {tuple(r) for r in df.groupBy("store", "txn_day").agg(F.sum("lines"), F.sum(amount)).collect()}
     assert refunds.count() > 0 and refunds.where("status = 'SUCCESS'").isEmpty()
     assert total(both, "amount_ref") == total(wallet_store_day_totals(t.wallet_payments, master_map_ingest(t.master_map)), "wallet_amt")
+
+
+def test_control_totals_are_added_up_while_the_report_is_written(spark, small, tmp_path):
+    jobs.daily_store_reconciliation(spark, small, report_root=str(tmp_path / "reports"))
+    kept = spark.read.parquet(str(tmp_path / "reports_control_totals")).select("feed", "input_amt", "mapped_amt", "gap")
+    want = jobs.feed_control_totals(spark, small).select("feed", "input_amt", "mapped_amt", "gap")
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in want.collect()}

@@ -33,10 +33,12 @@ MONTH_START = dt.date(2023, 12, 1)
 MONTH_END = dt.date(2023, 12, 31)
 
 
-def _gated_report(spark: SparkSession, tables_dir: str, day: dt.date, opts: Options) -> DataFrame:
+def _gated_report(
+    spark: SparkSession, tables_dir: str, day: dt.date, opts: Options, control: report.ControlTotals | None = None
+) -> DataFrame:
     t = Tables(spark, tables_dir)
     audit.assert_day_passes(t.landing_files, day)
-    r = report.reconciliation(t, day, day, opts, skip_failed_days=False)
+    r = report.reconciliation(t, day, day, opts, skip_failed_days=False, control=control)
     return r.select(*REPORT_COLUMNS)
 
 
@@ -165,11 +167,15 @@ def daily_store_reconciliation(spark: SparkSession, tables_dir: str, day: dt.dat
     """Reconcile one business date and write the nine-column report as one CSV file.
 
     Fails before writing anything if a landed file of the date fails its audit.
-    The report is written whether or not any store shows a difference.
+    The report is written whether or not any store shows a difference. The control totals of the
+    same run, added up on the way, are added to the table beside it whose name ends in ``_control_totals``.
     """
-    r = _gated_report(spark, tables_dir, day, Options())
+    control = report.ControlTotals()
+    r = _gated_report(spark, tables_dir, day, Options(), control)
     root = report_root or output_path(spark, "reports", "daily_store_reconciliation")
     written = write_report_csv(r, root, day)
+    totals = control.table(spark).withColumns({"business_date": F.lit(day), "written_at": F.current_timestamp()})
+    totals.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}_control_totals")
     return read_report_csv(spark, written, REPORT_DDL)
 
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillrecon.functions.amounts import MONEY, add_amounts, fill_zero
@@ -74,14 +75,15 @@ def feed_payments(tables: Tables, start: Day, end: Day, opts: Options = Options(
 
 
 def feed_store_totals(
-    tables: Tables, start: Day, end: Day, opts: Options = Options(), mapping: DataFrame | None = None
+    tables: Tables, start: Day, end: Day, opts: Options = Options(), mapping: DataFrame | None = None, control: ControlTotals | None = None
 ) -> dict[str, DataFrame]:
-    """Each feed's per-(business_date, store) total, keyed by feed name."""
+    """Each feed's per-(business_date, store) total, keyed by feed name; ``control`` adds up what goes in and out."""
     m = mapping_table(tables, mapping)
     pay = feed_payments(tables, start, end, opts)
+    pay = control.watch_payments(pay) if control else pay
     first = True if opts.dedupe_mappings else None
     pos = feeds.pos_store_totals(pay["pos"], tables.sites).select("business_date", "store", "pos_amt")
-    return {
+    totals = {
         "pos": pos,
         "ledger": feeds.ledger_store_totals(pay["ledger"]),
         "card_a": feeds.card_a_store_totals(pay["card_a"], feed_mapping(m, "card_a")),
@@ -89,6 +91,29 @@ def feed_store_totals(
         "finance": feeds.finance_store_totals(pay["finance"], feed_mapping(m, "finance", first)),
         "wallet": feeds.wallet_store_totals(pay["wallet"], feed_mapping(m, "wallet")),
     }
+    return control.watch_totals(totals) if control else totals
+
+
+class ControlTotals:
+    """Money that each feed brings and that reaches a store, added up while a report is written."""
+
+    def __init__(self) -> None:
+        self.read = {feed: Observation() for feed in REPORT_FEEDS}
+        self.mapped = {feed: Observation() for feed in REPORT_FEEDS}
+
+    def watch_payments(self, payments: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        total = F.sum(fill_zero("amount")).alias("total")
+        return {feed: df.observe(self.read[feed], total) for feed, df in payments.items()}
+
+    def watch_totals(self, totals: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        total = lambda feed: F.sum(F.when(F.col("store").isNotNull(), F.col(f"{feed}_amt"))).alias("total")
+        return {feed: df.observe(self.mapped[feed], total(feed)) for feed, df in totals.items()}
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``feed, input_amt, mapped_amt, gap``, once the report is written."""
+        rows = [(feed, self.read[feed].get["total"] or 0, self.mapped[feed].get["total"] or 0) for feed in REPORT_FEEDS]
+        money = [(feed, Decimal(a), Decimal(b), Decimal(a) - Decimal(b)) for feed, a, b in rows]
+        return spark.createDataFrame(money, "feed string, input_amt decimal(18,2), mapped_amt decimal(18,2), gap decimal(18,2)")
 
 
 def aligned_totals(totals: dict[str, DataFrame]) -> DataFrame:
@@ -123,6 +148,7 @@ def reconciliation(
     opts: Options = Options(),
     mapping: DataFrame | None = None,
     skip_failed_days: bool = True,
+    control: ControlTotals | None = None,
 ) -> DataFrame:
     """Reports of every business date in ``[start, end]``, one plan for the whole range.
 
@@ -130,7 +156,7 @@ def reconciliation(
     :func:`tillrecon.plans.audit.failed_days` for what was skipped and why).
     """
     end = end or start
-    report = reconcile(feed_store_totals(tables, start, end, opts, mapping), opts.missing_books)
+    report = reconcile(feed_store_totals(tables, start, end, opts, mapping, control), opts.missing_books)
     if skip_failed_days:
         bad = failed_days(tables.landing_files, start, end).select("business_date")
         report = report.join(bad, "business_date", "left_anti")

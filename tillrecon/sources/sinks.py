@@ -19,7 +19,7 @@ def write_report_csv(report: DataFrame, root: str, business_date: dt.date | str)
     never visible. The report has one row per store, so one task writes it.
     """
     day = as_date(business_date)
-    out = report.withColumn("business_date", F.lit(day)).orderBy("business_date", "store").coalesce(1)
+    out = report.withColumn("business_date", F.lit(day)).repartition(1).sortWithinPartitions("business_date", "store")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
