@@ -20,7 +20,7 @@ from tillrecon.llm.fingerprints import POSITION_BITS, fingerprint_edits, winnow
 from tillrecon.llm.language_id import Model, identify_languages
 from tillrecon.llm.line_dedup import remove_widespread_lines
 from tillrecon.llm.mixing import mix_sources, take_mix
-from tillrecon.llm.near_duplicates import near_duplicate_groups, signatures, weighted_shingles
+from tillrecon.llm.near_duplicates import in_blocks, near_duplicate_groups, signatures, weighted_shingles
 from tillrecon.llm.packing import Encoder, pack, pack_documents
 from tillrecon.llm.repeated_passages import remove_spans, repeated_spans
 from tillrecon.llm.sharding import assign_shards, jump_hash
@@ -73,6 +73,18 @@ def test_near_duplicates(odd):
     assert all(group[i] == i for i in (0, 1, 2, 3, 8, 9, 10, 11))
 
 
+def test_blocks_grow_with_the_largest_group_not_with_its_square(spark):
+    rows = [(i, 7, "big" if i > 60 else f"g{i % 6}") for i in range(2000)]
+    dealt = in_blocks(spark.createDataFrame(rows, "id bigint, band bigint, group string"), "band", 50).collect()
+    blocks = {}
+    for r in dealt:
+        blocks.setdefault(r.block, []).append(r)
+    group = {i: g for i, _, g in rows}
+    met = {(a.id, b.id) for rows in blocks.values() for a in rows for b in rows if a.id < b.id and a.group != b.group}
+    assert met == {(a, b) for a in group for b in group if a < b and group[a] != group[b]}
+    assert len(dealt) < 4 * len(rows) and max(map(len, blocks.values())) < 250
+
+
 def test_signature_agreement_estimates_similarity():
     a = words(5, 400)
     texts = pa.array([" ".join(a), " ".join(a[:300] + words(6, 100))])
@@ -214,11 +226,11 @@ def test_a_text_in_two_languages_has_both(spark):
     a, b = (lambda n, s, letters: " ".join("".join(random.Random(s * 9999 + i).choices(letters, k=5)) for i in range(n)) for _ in "ab")
     docs = spark.createDataFrame([("x", a(900, 1, "abcd")), ("y", b(900, 2, "wxyz"))], "lang string, text string")
     model = Model.fit(docs)
-    share, chosen = model.proportions(pa.array([a(60, 3, "abcd") + " " + b(40, 4, "wxyz"), a(50, 5, "abcd"), "12"]))
+    share, chosen, fit = model.proportions(pa.array([a(60, 3, "abcd") + " " + b(40, 4, "wxyz"), a(50, 5, "abcd"), "12"]))
     assert chosen.tolist() == [[True, True], [True, False], [False, False]] and abs(share[0, 0] - 0.6) < 0.05
 
 
-def test_unlabelled_texts_in_unknown_languages_are_dropped(spark):
+def test_texts_in_unknown_languages_are_dropped_whatever_their_label(spark):
     # Made-up languages: syllables of their own for each; the third is never labelled.
     def text(seed, syllables):
         draw = random.Random(seed)
@@ -226,7 +238,7 @@ def test_unlabelled_texts_in_unknown_languages_are_dropped(spark):
 
     a, b, c = ["ka", "lo", "mi", "ten"], ["sur", "vo", "eld", "ap"], ["zq", "xij", "wug", "fyp"]
     rows = [(i, text(i, a if i % 2 else b), "a" if i % 2 else "b") for i in range(200)]
-    rows += [(200, text(200, a), None), (201, text(201, b), None), (202, text(202, c), None), (203, "12 34 !", None), (204, None, "a")]
+    rows += [(200, text(200, a), None), (201, text(201, b), None), (202, text(202, c), None), (203, "12 34 !", None), (204, None, "a"), (205, text(205, c), "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == set(range(202))
 

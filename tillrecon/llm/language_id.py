@@ -18,7 +18,7 @@ BUCKETS = 1 << 15
 ROUNDS = 10
 #: Log-likelihood that each further language must gain, times the log of the number of words.
 PENALTY = 3.0
-#: How far the log-likelihood of a text's letters may lie below nearly all labelled texts.
+#: How far the log-likelihood of a text's letters may lie below that of nearly all labelled texts.
 MARGIN = 2.0
 
 
@@ -85,8 +85,8 @@ class Model:
         np.add.at(table, (rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64), rows["gram"].to_numpy()), rows["n"].to_numpy())
         return cls(languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
 
-    def proportions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each language in each text, and which languages the text is judged to hold.
+    def proportions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Share of each language in each text, which languages the text is judged to hold, and its mean log-likelihood a letter in these.
 
         Every word comes from one language, with the likelihood of its grams there.
         Expectation-maximisation finds the shares. Fewer languages are preferred unless
@@ -95,9 +95,9 @@ class Model:
         """
         grams, starts, ends, owner = _grams(texts)
         n, kinds = len(texts), len(self.languages)
-        share, chosen = np.zeros((n, kinds)), np.zeros((n, kinds), bool)
+        share, chosen, fit = np.zeros((n, kinds)), np.zeros((n, kinds), bool), np.zeros(n)
         if not len(starts) or not kinds:
-            return share, chosen
+            return share, chosen, fit
         likely = np.stack([np.add.reduceat(np.where(_inside(starts, ends, len(grams)), logs[grams], 0), starts) for logs in self.logs], axis=1)
         first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         held, words = owner[first], np.diff(np.append(first, len(owner)))
@@ -140,17 +140,8 @@ class Model:
             score[rows[better]] = (gained - size * price[rows])[better]
             sets[rows[better]], shares[rows[better]] = allowed[better], part[better]
         share[held], chosen[held] = shares, sets
-        return share, chosen
-
-    def familiarity(self, texts: pa.Array) -> np.ndarray:
-        """Mean log-likelihood of the letters of each text, every word in the language that explains it best; 0 if there is nothing to judge."""
-        grams, starts, ends, owner = _grams(texts)
-        if not len(starts) or not self.languages:
-            return np.zeros(len(texts))
-        inside = _inside(starts, ends, len(grams))
-        best = np.max([np.add.reduceat(np.where(inside, logs[grams], 0), starts) for logs in self.logs], axis=0)
-        letters = np.bincount(owner, ends - starts, len(texts))
-        return np.bincount(owner, best, len(texts)) / np.maximum(letters, 1)
+        fit[held] = (score + price * sets.sum(axis=1)) / np.add.reduceat(ends - starts, first)
+        return share, chosen, fit
 
     def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id, lang_pred, score, languages`` for every row of ``docs``, from the text alone.
@@ -164,7 +155,7 @@ class Model:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in utf8.slices(batches, "text"):
-                share, chosen = model.proportions(batch.column("text"))
+                share, chosen, _ = model.proportions(batch.column("text"))
                 found = np.where(chosen, share, -1)
                 top = found.argmax(axis=1) if len(model.languages) else np.zeros(len(batch), np.int64)
                 known = chosen.any(axis=1)
@@ -195,23 +186,22 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, margin: float = MARGIN, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without texts that have no letter, and without unlabelled ones in no language that the labelled ones teach.
+    """``docs`` without texts in none of the languages that the labelled ones teach.
 
-    The model learns from the labelled texts that are not held out. An unlabelled text goes
-    if its letters are less likely, by ``margin``, than those of nearly all held-out labelled
-    texts. Where none is held out, there is nothing to compare with and only letters count.
+    Every text is judged by its letters, whatever its label: it goes if they are less likely, by
+    ``margin``, than those of nearly all labelled texts that the model didn't learn from, each in
+    the mixture of languages found for it. Null texts and texts without letters go too. Where no
+    labelled text is held out, there is nothing to compare with and all others stay. Rows that
+    repeat an id are judged by their own texts.
     """
     model = Model.fit(docs.where(~held_out(F.col(id_col))), text_col, lang_col)
 
     @F.arrow_udf("double")
     def fit(texts: pa.Array) -> pa.Array:
         parts = utf8.slices(iter([pa.record_batch([texts], names=["text"])]), "text")
-        return pa.array(np.concatenate([np.zeros(0), *(model.familiarity(part.column("text")) for part in parts)]))
-
-    text, lang = F.col(text_col), F.col(lang_col)
-    lettered = docs.where(text.rlike(r"\p{L}"))
-    fits = lettered.where(lang.isNotNull() & held_out(F.col(id_col))).select(fit(text).alias("fit"))
-    usual = fits.agg(F.percentile_approx("fit", 0.001, 10_000)).first()[0]
-    if usual is None:
-        return lettered
-    return lettered.where(fit(F.when(lang.isNull(), text)) >= usual - margin)  # a labelled text isn't judged: its fit is 0
+        return pa.array(np.concatenate([np.zeros(0), *(model.proportions(part.column("text"))[2] for part in parts)]))
+
+    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    known = lettered.where(F.col(lang_col).isNotNull() & held_out(F.col(id_col))).select(fit(F.col(text_col)).alias("fit"))
+    usual = known.agg(F.percentile_approx("fit", 0.001, 10_000)).first()[0]
+    return lettered if usual is None else lettered.where(fit(F.col(text_col)) >= usual - margin)

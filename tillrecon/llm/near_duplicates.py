@@ -229,11 +229,19 @@ def _similar(similarity: float):
 
 
 def in_blocks(rows: DataFrame, key: str, block: int) -> DataFrame:
-    """``rows`` dealt so that any two of one ``key`` meet in some (``key``, ``block``), each of at most about 2 x ``block`` rows."""
-    parts = rows.groupBy(key).agg((F.floor(F.count("*") / block) + 1).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
-    return rows.join(parts, key).withColumn("part", part).withColumn("block", F.explode(meets)).drop("parts")
+    """``rows`` dealt so that any two of one ``key`` in different groups meet in some (``key``, ``block``), each of at most about 2 x ``block`` rows.
+
+    The largest group of a key only meets the others, so its size adds to the work but doesn't multiply it.
+    """
+    groups = rows.groupBy(key, "group").agg(F.count("*").alias("n"))
+    sizes = groups.groupBy(key).agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("n"))
+    split = lambda n: F.floor(n / block) + 1
+    parts = sizes.select(key, F.col("top.group").alias("largest"), split(F.col("top.n")).alias("inner"), split(F.col("n") - F.col("top.n")).alias("outer"))
+    inside, spread = F.col("group") == F.col("largest"), F.xxhash64("id")
+    part = F.when(inside, F.col("outer") + F.pmod(spread, F.col("inner"))).otherwise(F.pmod(spread, F.col("outer")))
+    others = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    meets = F.transform(others, lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
+    return rows.join(parts, key).withColumn("part", part).withColumn("block", F.explode(meets)).drop("largest", "inner", "outer")
 
 
 def links_between_groups(members: DataFrame, registers: DataFrame, groups: DataFrame, read: DataFrame, similarity: float) -> DataFrame:
