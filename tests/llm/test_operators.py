@@ -160,6 +160,16 @@ def test_pages_that_are_mostly_boilerplate_are_cleaned_and_edited_copies_stay(sp
     assert all(out[i].text == text for i, text, _ in rows[24:])
 
 
+def test_headers_and_footers_of_short_pages_go_whole(spark):
+    # Made-up pages with more notices than text, and a text copied below the same header on every site.
+    head, foot, copied = ([prose(80 + 10 * k + i, 12) for i in range(3)] for k in range(3))
+    rows = [(i, "\n".join([*head, f"own {i}", *foot]), f"s{i % 12}") for i in range(60)]
+    rows += [(100 + i, "\n".join([*head, *copied]), f"s{i}") for i in range(12)]
+    out = {r.doc_id: r for r in remove_widespread_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(out[i].text == f"own {i}" and out[i].lines_removed == 6 for i in range(60))
+    assert all(out[100 + i].text == "\n".join(copied) for i in range(12))
+
+
 def test_packing_is_an_exact_round_trip(odd):
     encode = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     whole = sorted(encode(r.text or "").tobytes() for r in odd.collect())

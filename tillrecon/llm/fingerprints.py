@@ -71,8 +71,8 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     opens a range is also sent to the range before it, so every row finds its next in
     its own range and no task sorts more than a few ranges.
     """
-    ranges = 1
-    while ranges < MOST_RANGES and ranges * RANGE_ROWS < docs.count():
+    ranges, rows = 1, docs.count()
+    while ranges < MOST_RANGES and ranges * RANGE_ROWS < rows:
         ranges *= 2
     points = F.percentile_approx(id_col, [i / ranges for i in range(ranges)], 100 * ranges)
     found = docs.agg(points.alias("at")).first()["at"] or []
@@ -105,7 +105,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``; the last two say how alike the text's fingerprint is to
     that of its edited form and to the next document's. A null text is empty.
-    Ids order the documents; rows without one can't be placed and are left out.
+    Ids order the documents; rows without one can't be placed and are left out, and which of
+    several rows with one id comes next is not defined.
     """
     read = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")

@@ -34,7 +34,9 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, near: float =
 
 
 def with_neighbours(lines: DataFrame, spread: DataFrame, most: float) -> DataFrame:
-    """``id, line, shared, before, after`` for each place of a ``spread`` line, from rows ``id, at, line, size``.
+    """``id, at, line, block, shared, before, after`` for each place of a ``spread`` line, from rows ``id, at, line, size``.
+
+    Lines with no other line between them are of one ``block``.
 
     ``shared`` says that such lines make up more than ``most`` of the document. There the
     neighbours are the lines next to this one; elsewhere they are the nearest lines that are
@@ -48,11 +50,12 @@ def with_neighbours(lines: DataFrame, spread: DataFrame, most: float) -> DataFra
     shared = F.sum(F.when(F.col("wide"), F.col("size")).otherwise(0)).over(whole) > most * F.sum("size").over(whole)
     beside = lambda order: F.when(F.col("shared"), F.lag("line").over(order)).otherwise(nearest(order))
     placed = found.withColumn("shared", shared).withColumn("before", beside(down)).withColumn("after", beside(up))
-    return placed.where("wide").select("id", "line", "shared", "before", "after")
+    placed = placed.withColumn("block", F.count(own).over(down.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.where("wide").select("id", "at", "line", "block", "shared", "before", "after")
 
 
 def lines_in_changing_company(placed: DataFrame) -> DataFrame:
-    """``line`` of those that stand beside ever different lines, as boilerplate does.
+    """``line, changes_before, changes_after`` of those that stand beside ever different lines, as boilerplate does.
 
     A line of a copied document has the same neighbour in most copies, even if some were
     edited. Boilerplate has, on one side at least, no neighbour that makes up half of them.
@@ -62,7 +65,22 @@ def lines_in_changing_company(placed: DataFrame) -> DataFrame:
     counted = placed.select("line", sides.alias("_")).groupBy("line", "_.side", "_.beside").agg(F.count("*").alias("n"))
     inner = F.when(F.col("beside").isNotNull(), F.col("n"))
     by_side = counted.groupBy("line", "side").agg(F.sum("n").alias("places"), F.sum(inner).alias("inner"), F.max(inner).alias("top"))
-    return by_side.where("inner * 4 >= places and top * 2 < inner").select("line").distinct()
+    changing = by_side.where("inner * 4 >= places and top * 2 < inner")
+    return changing.groupBy("line").agg(*[F.bool_or(F.col("side") == c).alias(f"changes_{c}") for c in ("before", "after")])
+
+
+def boilerplate_places(placed: DataFrame, changing: DataFrame) -> DataFrame:
+    """The places of lines to cut: all in documents with enough text of their own, in others those that the company gives away.
+
+    The last line of a header has changing text below it, and the lines above it go with it;
+    so do the lines below the first one of a footer.
+    """
+    found = placed.join(changing, "line", "left")
+    before, after = (F.coalesce(f"changes_{c}", F.lit(False)) for c in ("before", "after"))
+    block = Window.partitionBy("id", "block").orderBy("at")
+    header = F.max(after & ~before).over(block.rowsBetween(0, Window.unboundedFollowing))
+    footer = F.max(before & ~after).over(block.rowsBetween(Window.unboundedPreceding, 0))
+    return found.withColumn("cut", ~F.col("shared") | before | after | header | footer).where("cut")
 
 
 def remove_widespread_lines(
@@ -73,9 +91,10 @@ def remove_widespread_lines(
 
     A document of which such lines make up more than ``most`` of the characters may be a
     copy of another document. It loses only those that stand beside different lines from
-    page to page; the lines of a copied text stay, for a step that compares documents.
-    Blank lines and null texts stay, and a null site counts as none. All rows and columns
-    are kept; ``n_chars``, if there, is brought up to date where the text changes.
+    page to page, with the rest of their header or footer; the lines of a copied text stay,
+    for a step that compares documents. Blank lines and null texts stay, and a null site counts
+    as none. Rows that share an id are judged as one page, and rows without an id stay as they
+    are. All rows and columns are kept, but for a column ``lines_removed``, which is replaced; ``n_chars``, if there, is brought up to date where the text changes.
     """
     id_, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     sized = F.arrays_zip(line_keys(text).alias("line"), F.transform(F.split(text, "\n"), F.length).alias("size"))
@@ -83,9 +102,8 @@ def remove_widespread_lines(
     lines = keep(hashed.select("id", "site", "at", "_.line", "_.size").where("line is not null"), "lines")
     spread = keep(widespread_lines(lines.select("line", "site"), min_sites), "boilerplate")
     placed = keep(with_neighbours(lines.drop("site"), spread, most), "placed")
-    changing = keep(lines_in_changing_company(placed).withColumn("changing", F.lit(True)), "changing")
-    cut_here = placed.select("id", "line", "shared").join(changing, "line", "left").where("changing or not shared")
-    marked = keep(cut_here.groupBy("id").agg(F.collect_set("line").alias("_spread_lines")), "marked")
+    changing = keep(lines_in_changing_company(placed), "changing")
+    marked = keep(boilerplate_places(placed, changing).groupBy("id").agg(F.collect_set("line").alias("_spread_lines")), "marked")
 
     kept = F.filter(
         F.arrays_zip(F.split(text, "\n").alias("line"), line_keys(text).alias("key")),
@@ -99,4 +117,4 @@ def remove_widespread_lines(
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(change, F.length("_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     removed = F.when(change, F.size(F.split(text, "\n")) - F.size("_kept")).otherwise(0).alias("lines_removed")
-    return cut.select(*[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns], removed)
+    return cut.select(*[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c != "lines_removed"], removed)
