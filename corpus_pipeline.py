@@ -19,7 +19,7 @@ from tillrecon.llm.scratch import keep
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters, and unlabelled ones unlike every language that the labelled ones teach."""
+    """Drop texts in none of the languages that the labelled ones teach, whatever their label; null texts and texts without letters go too."""
     return in_known_languages(docs)
 
 
