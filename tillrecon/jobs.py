@@ -428,6 +428,25 @@ def settlement_payout_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payouts.settlement_payout_gaps(Tables(spark, tables_dir))
 
 
+def open_payout_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each payout that the bank statement leaves open, the entry or line without a reference that closes it."""
+    t = Tables(spark, tables_dir)
+    opened = write_table(payouts.open_payouts(payout_bank_reconciliation(spark, tables_dir)), fresh_path(spark, "tables", "open_payouts"))
+    return payouts.open_payout_matches(opened, t.payout_lines, t.bank_entries)
+
+
+def store_money_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's money by sale day: due from the providers, paid out, and received by the bank."""
+    t = Tables(spark, tables_dir)
+    lines = write_table(payouts.settlement_lines(t), fresh_path(spark, "tables", "settlement_lines"))
+    return payouts.store_money_trail(lines, master_map_ingest(t.master_map), t.payout_lines, payout_bank_reconciliation(spark, tables_dir))
+
+
+def payout_forecast(spark: SparkSession, tables_dir: str, known_until: dt.date = dt.date(2023, 12, 24)) -> DataFrame:
+    """What each provider is expected to pay out on each day of the week after ``known_until``."""
+    return payouts.payout_forecast(Tables(spark, tables_dir).payout_lines, known_until)
+
+
 # ------------------------------------------------------------------ till tenders
 
 def pos_tender_mix_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
