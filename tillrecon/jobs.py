@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrecon.operators.relational import filter_business_date
-from tillrecon.plans import analytics, approx, audit, bridge, diagnostics, evidence, feeds, matching, payouts, report
+from tillrecon.plans import analytics, approx, audit, bridge, diagnostics, evidence, feeds, matching, payouts, report, restatements
 from tillrecon.plans.mapping import feed_mapping, master_map_ingest
 from tillrecon.plans.report import REPORT_COLUMNS, REPORT_DDL, Options
 from tillrecon.rules import COUNTED_TENDERS
@@ -477,6 +477,24 @@ def terminal_store_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.terminal_store_evidence(t, master_map_ingest(t.master_map))
 
 
+def mapping_repair(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END
+) -> DataFrame:
+    """The store-days whose report changes once the mapping follows the evidence of the tills.
+
+    Writes the corrected mapping, which any job that takes a mapping can use, to ``tables/corrected_mapping``
+    and the corrected ids with their old and new stores to ``tables/mapping_corrections``.
+    """
+    t = Tables(spark, tables_dir)
+    given = master_map_ingest_job(spark, tables_dir)
+    fixes = write_table(evidence.mapping_corrections(evidence.terminal_store_evidence(t, given)), fresh_path(spark, "tables", "mapping_corrections"))
+    corrected = write_table(evidence.corrected_mapping(given, fixes), fresh_path(spark, "tables", "corrected_mapping"))
+    # The lines are read once: both reports need only their sums per id.
+    summed = write_table(report.summed_payments(report.feed_payments(t, start, end)), fresh_path(spark, "tables", "summed_payments"))
+    before, after = (report.reconciliation(t, start, end, mapping=m, payments=report.payments_of(summed)) for m in (given, corrected))
+    return evidence.restated_reports(before, after)
+
+
 def store_alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.store_alias_components(Tables(spark, tables_dir).master_map)
 
@@ -501,12 +519,12 @@ def heavy_hitter_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ history of daily reports
 
-def history_path_for(spark: SparkSession, tables_dir: str) -> str:
+def history_path_for(spark: SparkSession, tables_dir: str, name: str = "daily_store_reconciliation") -> str:
     """The history table kept for one folder of landed tables, under the shared output folder."""
     import hashlib
 
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return output_path(spark, "history", f"daily_store_reconciliation-{digest}")
+    return output_path(spark, "history", f"{name}-{digest}")
 
 
 def reconciliation_history_upsert(
@@ -523,3 +541,13 @@ def reconciliation_history_upsert(
 
     path = history_path or history_path_for(spark, tables_dir)
     return upsert_history(Tables(spark, tables_dir), path, start, end, rerun=rerun, dates_per_commit=dates_per_commit)
+
+
+def report_restatements(
+    spark: SparkSession, tables_dir: str, start: dt.date = MONTH_START, end: dt.date = MONTH_END,
+    first_run: dt.date = dt.date(2023, 12, 2), last_run: dt.date = dt.date(2024, 1, 8), history_path: str | None = None,
+) -> DataFrame:
+    """Which store reports changed after they were first issued, run by run, because tenders or files came late."""
+    path = history_path or history_path_for(spark, tables_dir, "report_restatements")
+    issued = restatements.issue_reports(Tables(spark, tables_dir), path, start, end, first_run, last_run)
+    return issued.select("run_date", "business_date", "store", "change", *REPORT_COLUMNS[1:], "previous_difference")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillrecon.functions.amounts import MONEY
+from tillrecon.functions.amounts import MONEY, fill_zero
 from tillrecon.plans import feeds
 from tillrecon.sources.tables import Tables
 
@@ -54,3 +54,35 @@ def terminal_store_evidence(tables: Tables, mapping: DataFrame) -> DataFrame:
         F.col("best.store").alias("likely_store"), F.coalesce("best.hits", F.lit(0)).alias("likely_hits"),
         "mapped_store", F.coalesce("mapped_hits", F.lit(0)).alias("mapped_hits"),
     )
+
+
+def mapping_corrections(evidence: DataFrame) -> DataFrame:
+    """The ids of :func:`terminal_store_evidence` whose payments mostly meet another store's tills than the mapped one's."""
+    wrong = (2 * F.col("likely_hits") > F.col("pairs")) & (F.col("likely_hits") > F.col("mapped_hits"))
+    return evidence.where(wrong).select("feed", "id", F.col("mapped_store").alias("old_store"), F.col("likely_store").alias("new_store"))
+
+
+def corrected_mapping(mapping: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The mapping with one row for each corrected id, in the place of all rows it had; new ids come last."""
+    fixed = corrections.select("feed", F.col("id").alias("map_key"), F.col("new_store").alias("store"))
+    places = mapping.groupBy("feed", "map_key").agg(F.min("ordinal").alias("ordinal"))
+    ends = mapping.groupBy("feed").agg(F.max("ordinal").alias("end"))
+    added = F.row_number().over(Window.partitionBy("feed", F.col("ordinal").isNull()).orderBy("map_key"))
+    rows = fixed.join(places, ["feed", "map_key"], "left").join(ends, "feed", "left").select(
+        "feed", F.coalesce("ordinal", fill_zero("end").cast("bigint") + added).alias("ordinal"), "map_key", "store", F.lit(True).alias("is_first")
+    )
+    return mapping.join(fixed, ["feed", "map_key"], "left_anti").select(*rows.columns).unionByName(rows)
+
+
+def restated_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Store-days whose receipts or difference are others in ``after``; a missing row counts 0."""
+    parts = [
+        df.select("business_date", "store", *[
+            F.when(F.lit(side == name), F.col(c)).cast(MONEY).alias(f"{c.removeprefix('total_')}_{name}")
+            for c in ("total_received", "difference") for name in ("before", "after")
+        ])
+        for side, df in (("before", before), ("after", after))
+    ]
+    money = ["received_before", "received_after", "difference_before", "difference_after"]
+    rows = parts[0].unionByName(parts[1]).groupBy("business_date", "store").agg(*[fill_zero(F.sum(c).cast(MONEY)).alias(c) for c in money])
+    return rows.where("received_before <> received_after or difference_before <> difference_after")

@@ -14,6 +14,7 @@ Each feed has three steps:
   except for acquirer B, whose files are trusted to hold one day);
   ``basis="txn"`` takes lines from every folder and dates them by their own
   transaction day.
+  ``keep`` adds columns, such as the file that a line came in.
 * ``<feed>_store_totals(payments, ...)``: one row per (business_date, store).
 """
 
@@ -86,14 +87,14 @@ def card_a_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def card_a_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
-    return card_a_kept(card_a_clean(_scan_days(raw, start, end or start, basis)), start, end, basis)
+def card_a_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", keep: tuple[str, ...] = ()) -> DataFrame:
+    return card_a_kept(card_a_clean(_scan_days(raw, start, end or start, basis)), start, end, basis, keep)
 
 
-def card_a_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
+def card_a_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load", keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed lines that count for the range."""
     kept = _by_basis(clean, start, end or start, basis, "tran_day")
-    return kept.select("business_date", F.col("tid").alias("key"), fill_zero("net_amount").alias("amount"))
+    return kept.select("business_date", F.col("tid").alias("key"), fill_zero("net_amount").alias("amount"), *keep)
 
 
 def card_a_store_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def card_b_clean(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def card_b_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
+def card_b_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line of the range's files (load basis), or lines by their tran_day (txn basis)."""
     end = end or start
     scanned = _scan_days(raw, start, end, basis)
@@ -131,10 +132,11 @@ def card_b_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: s
             F.col("load_date").alias("business_date"),
             F.col("terminal_number").alias("key"),
             add_amounts(dom, intl).alias("amount"),
+            *keep,
         )
     clean = card_b_clean(scanned)
     kept = _by_basis(clean, start, end, "txn", "tran_day")
-    return kept.select("business_date", F.col("terminal_number").alias("key"), "amount")
+    return kept.select("business_date", F.col("terminal_number").alias("key"), "amount", *keep)
 
 
 def card_b_store_totals(payments: DataFrame, mapping: DataFrame, start: Day, end: Day | None = None) -> DataFrame:
@@ -166,14 +168,14 @@ def finance_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def finance_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
-    return finance_kept(finance_clean(_scan_days(raw, start, end or start, basis)), start, end, basis)
+def finance_payments(raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", keep: tuple[str, ...] = ()) -> DataFrame:
+    return finance_kept(finance_clean(_scan_days(raw, start, end or start, basis)), start, end, basis, keep)
 
 
-def finance_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load") -> DataFrame:
+def finance_kept(clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load", keep: tuple[str, ...] = ()) -> DataFrame:
     """The typed invoices that count for the range."""
     kept = _by_basis(clean, start, end or start, basis, "invoice_day")
-    return kept.select("business_date", F.col("supplier_id").alias("key"), F.col("invoice_amt").alias("amount"))
+    return kept.select("business_date", F.col("supplier_id").alias("key"), F.col("invoice_amt").alias("amount"), *keep)
 
 
 def finance_store_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -210,14 +212,14 @@ def wallet_clean(raw: DataFrame) -> DataFrame:
 
 
 def wallet_payments(
-    raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments"
+    raw: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Kept wallet lines; ``amount="signed"`` reads each amount as one signed number (NULL → 0)."""
-    return wallet_kept(wallet_clean(_scan_days(raw, start, end or start, basis)), start, end, basis, amount)
+    return wallet_kept(wallet_clean(_scan_days(raw, start, end or start, basis)), start, end, basis, amount, keep)
 
 
 def wallet_kept(
-    clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments"
+    clean: DataFrame, start: Day, end: Day | None = None, basis: str = "load", amount: str = "fragments", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """The typed lines that count for the range."""
     kept = _by_basis(clean.withColumn("txn_day", F.to_date("transaction_at")), start, end or start, basis, "txn_day")
@@ -227,7 +229,7 @@ def wallet_kept(
         amt = fill_zero("amount_signed")
     else:
         raise ValueError(f"amount must be 'fragments' or 'signed', not {amount!r}")
-    return kept.select("business_date", F.col("original_mid").alias("key"), amt.alias("amount"))
+    return kept.select("business_date", F.col("original_mid").alias("key"), amt.alias("amount"), *keep)
 
 
 def wallet_store_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -237,7 +239,7 @@ def wallet_store_totals(payments: DataFrame, mapping: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- POS tenders (books)
 
-def pos_payments(tenders: DataFrame, start: Day, end: Day | None = None) -> DataFrame:
+def pos_payments(tenders: DataFrame, start: Day, end: Day | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counted card and wallet-terminal tenders billed in the range (half-open day bounds)."""
     end = end or start
     kept = tenders.where(F.col("mop_desc").isin(list(COUNTED_TENDERS)) & time_range("bill_date", start, end))
@@ -247,6 +249,7 @@ def pos_payments(tenders: DataFrame, start: Day, end: Day | None = None) -> Data
         "mop_desc",
         F.col("base_amt").cast(MONEY).alias("amount"),
         "bill_date",
+        *keep,
     )
 
 
@@ -313,7 +316,7 @@ def ledger_clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def ledger_payments(raw: DataFrame, start: Day, end: Day | None = None) -> DataFrame:
+def ledger_payments(raw: DataFrame, start: Day, end: Day | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counted ledger lines of the range's exports; the export is trusted to hold one day."""
     end = end or start
     scanned = filter_business_date(raw, "load_date", start, end)
@@ -324,6 +327,7 @@ def ledger_payments(raw: DataFrame, start: Day, end: Day | None = None) -> DataF
         F.col("load_date").alias("business_date"),
         F.col("source_short_name").alias("key"),
         parse_amount_strict("balance_sum", "ledger balance_sum").alias("amount"),
+        *keep,
     )
 
 

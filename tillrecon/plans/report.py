@@ -61,25 +61,49 @@ def mapping_table(tables: Tables, mapping: DataFrame | None = None) -> DataFrame
     return mapping if mapping is not None else master_map_ingest(tables.master_map)
 
 
-def feed_payments(tables: Tables, start: Day, end: Day, opts: Options = Options()) -> dict[str, DataFrame]:
-    """Each feed's kept lines, before any mapping, as (business_date, key, amount)."""
+def feed_payments(tables: Tables, start: Day, end: Day, opts: Options = Options(), origin: bool = False) -> dict[str, DataFrame]:
+    """Each feed's kept lines, before any mapping, as (business_date, key, amount).
+
+    ``origin`` adds what a line arrived with: a tender's ``posted_at``, the others' ``src_file``.
+    """
     b = opts.basis
+    posted, file = (("posted_at",), ("src_file",)) if origin else ((), ())
     return {
-        "pos": feeds.pos_payments(tables.pos_tenders, start, end),
-        "ledger": feeds.ledger_payments(tables.ledger_entries, start, end),
-        "card_a": feeds.card_a_payments(tables.card_a_settlements, start, end, b),
-        "card_b": feeds.card_b_payments(tables.card_b_settlements, start, end, b),
-        "finance": feeds.finance_payments(tables.finance_invoices, start, end, b),
-        "wallet": feeds.wallet_payments(tables.wallet_payments, start, end, b, opts.wallet_amount),
+        "pos": feeds.pos_payments(tables.pos_tenders, start, end, posted),
+        "ledger": feeds.ledger_payments(tables.ledger_entries, start, end, file),
+        "card_a": feeds.card_a_payments(tables.card_a_settlements, start, end, b, file),
+        "card_b": feeds.card_b_payments(tables.card_b_settlements, start, end, b, file),
+        "finance": feeds.finance_payments(tables.finance_invoices, start, end, b, file),
+        "wallet": feeds.wallet_payments(tables.wallet_payments, start, end, b, opts.wallet_amount, file),
     }
 
 
+def summed_payments(payments: dict[str, DataFrame]) -> DataFrame:
+    """One row per (feed, business_date, key): all that a report needs of its lines, whatever the mapping."""
+    out = None
+    for feed, df in payments.items():
+        part = df.groupBy(F.lit(feed).alias("feed"), "business_date", F.col("key").cast("string").alias("key")).agg(F.sum("amount").cast(MONEY).alias("amount"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def payments_of(summed: DataFrame) -> dict[str, DataFrame]:
+    """The feeds of a :func:`summed_payments` table."""
+    pay = {feed: summed.where(F.col("feed") == feed).drop("feed") for feed in REPORT_FEEDS}
+    pay["pos"] = pay["pos"].withColumns({"key": F.col("key").cast("bigint"), "bill_date": F.lit(None).cast("timestamp_ntz")})
+    return pay
+
+
 def feed_store_totals(
-    tables: Tables, start: Day, end: Day, opts: Options = Options(), mapping: DataFrame | None = None, control: ControlTotals | None = None
+    tables: Tables, start: Day, end: Day, opts: Options = Options(), mapping: DataFrame | None = None, control: ControlTotals | None = None,
+    payments: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Each feed's per-(business_date, store) total, keyed by feed name; ``control`` adds up what goes in and out."""
+    """Each feed's per-(business_date, store) total, keyed by feed name; ``control`` adds up what goes in and out.
+
+    ``payments`` replaces the range's :func:`feed_payments`, such as by :func:`summed_payments`.
+    """
     m = mapping_table(tables, mapping)
-    pay = feed_payments(tables, start, end, opts)
+    pay = payments or feed_payments(tables, start, end, opts)
     pay = control.watch_payments(pay) if control else pay
     first = True if opts.dedupe_mappings else None
     pos = feeds.pos_store_totals(pay["pos"], tables.sites).select("business_date", "store", "pos_amt")
@@ -123,7 +147,11 @@ def aligned_totals(totals: dict[str, DataFrame]) -> DataFrame:
 
 def reconcile(totals: dict[str, DataFrame], missing_books: str = "both_books") -> DataFrame:
     """The nine report columns plus ``business_date`` from per-feed store totals."""
-    a = aligned_totals(totals)
+    return report_rows(aligned_totals(totals), missing_books)
+
+
+def report_rows(aligned: DataFrame, missing_books: str = "both_books", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The report of each row of :func:`aligned_totals`; ``keep`` adds columns of it."""
     received = add_amounts(*[f"{f}_amt" for f in ("card_a", "card_b", "finance", "wallet")])
     books = add_amounts("pos_amt", "ledger_amt")
     if missing_books == "both_books":
@@ -132,12 +160,13 @@ def reconcile(totals: dict[str, DataFrame], missing_books: str = "both_books") -
         diff = difference(books, received)
     else:
         raise ValueError(f"missing_books must be 'both_books' or 'zero', not {missing_books!r}")
-    return a.select(
+    return aligned.select(
         "business_date",
         "store",
         *[fill_zero(f"{f}_amt").alias(f"{f}_amt") for f in REPORT_FEEDS],
         received.cast(MONEY).alias("total_received"),
         diff.alias("difference"),
+        *keep,
     )
 
 
@@ -149,6 +178,7 @@ def reconciliation(
     mapping: DataFrame | None = None,
     skip_failed_days: bool = True,
     control: ControlTotals | None = None,
+    payments: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Reports of every business date in ``[start, end]``, one plan for the whole range.
 
@@ -156,7 +186,7 @@ def reconciliation(
     :func:`tillrecon.plans.audit.failed_days` for what was skipped and why).
     """
     end = end or start
-    report = reconcile(feed_store_totals(tables, start, end, opts, mapping, control), opts.missing_books)
+    report = reconcile(feed_store_totals(tables, start, end, opts, mapping, control, payments), opts.missing_books)
     if skip_failed_days:
         bad = failed_days(tables.landing_files, start, end).select("business_date")
         report = report.join(bad, "business_date", "left_anti")
