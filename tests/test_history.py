@@ -48,6 +48,21 @@ def test_a_date_follows_its_latest_audit(spark, small, tmp_path):
         assert (upsert_history(tables, path, day, day, rerun=rerun).count() > 0) == filled
 
 
+def test_a_report_without_rows_deletes_the_earlier_one(spark, small, tmp_path):
+    path, day = str(tmp_path / "history"), "2023-12-28"
+
+    class Emptied(Tables):
+        """The same tables after everything but the landing listing was taken out."""
+
+        def read(self, name):
+            df = super().read(name)
+            return df if name == "landing_files" else df.where(F.lit(False))
+
+    assert upsert_history(Tables(spark, small), path, day, day).count() > 0
+    assert upsert_history(Emptied(spark, small), path, day, day, rerun=True).count() == 0
+    assert [r.status for r in committed_dates(spark, path).orderBy("committed_at").collect()] == ["committed", "empty"]
+
+
 def test_the_month_report_records_skipped_dates(spark, small):
     month = jobs.reconciliation_all_days(spark, small)
     skipped = spark.read.parquet(output_path(spark, "skipped_dates"))

@@ -466,9 +466,9 @@ def store_tender_mix_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pos_card_line_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return matching.pos_card_line_matching(
-        t.pos_tenders, t.sites, t.card_a_settlements, t.card_b_settlements, master_map_ingest(t.master_map)
-    )
+    till = matching.card_tenders(t.pos_tenders, t.sites)
+    lines = matching.card_lines(t.card_a_settlements, t.card_b_settlements, master_map_ingest(t.master_map))
+    return matching.pos_card_line_matching(*[write_table(df, fresh_path(spark, "tables", "card_matching")) for df in (till, lines)])
 
 
 def terminal_store_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:

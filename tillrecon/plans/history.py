@@ -7,8 +7,8 @@ Layout under ``history_path``:
   partition overwrite), which inserts new stores, updates changed ones and
   deletes vanished ones, and leaves every other date untouched.
 * ``commits/`` — an append-only log of ``(business_date, status,
-  committed_at, findings)``; ``status`` is ``committed`` or ``skipped`` (a
-  landed file of the date failed an audit). A date is logged only after its
+  committed_at, findings)``; ``status`` is ``committed``, ``empty`` (a report without
+  rows, so whatever an earlier one had is gone) or ``skipped`` (a landed file of the date failed an audit). A date is logged only after its
   partition write has committed, so after a stop the run resumes at the first
   date that isn't committed, and rewriting a half-written date gives the same
   rows.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillrecon.functions.dates import as_date
@@ -75,7 +75,7 @@ def upsert_history(
     lo, hi = as_date(start), as_date(end)
     wanted = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     if not rerun:
-        done = {r[0] for r in _latest(spark, history_path).where("status = 'committed'").select("business_date").collect()}
+        done = {r[0] for r in _latest(spark, history_path).where("status <> 'skipped'").select("business_date").collect()}
         wanted = [d for d in wanted if d not in done]
     data_path = os.path.join(history_path, "data")
     commits_path = os.path.join(history_path, "commits")
@@ -87,16 +87,20 @@ def upsert_history(
         c_lo, c_hi = chunk[0], chunk[-1]
         bad = {d: bad_days[d] for d in chunk if d in bad_days}
         good = [d for d in chunk if d not in bad]
+        empty: set[dt.date] = set()
         if good:
             rows = report.reconciliation(tables, c_lo, c_hi, opts, skip_failed_days=False)
             rows = rows.where(F.col("business_date").isin(good)).select("business_date", *REPORT_COLUMNS)
+            written = Observation()
+            counts = [F.count_if(F.col("business_date") == F.lit(d)).alias(d.isoformat()) for d in good]
             (
-                rows.repartition("business_date")
+                rows.observe(written, *counts).repartition("business_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("business_date")
                 .parquet(data_path)
             )
-        log = [(d, "skipped" if d in bad else "committed", dt.datetime.now(), bad.get(d)) for d in chunk]
+            empty = {d for d in good if not written.get[d.isoformat()]}
+        log = [(d, "skipped" if d in bad else "empty" if d in empty else "committed", dt.datetime.now(), bad.get(d)) for d in chunk]
         spark.createDataFrame(log, COMMIT_DDL).coalesce(1).write.mode("append").parquet(commits_path)
     return read_history(spark, history_path)

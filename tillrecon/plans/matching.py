@@ -20,27 +20,18 @@ def _with_store(lines: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     return lines.join(named, F.col(key).eqNullSafe(F.col("_mk")), "left").drop("_mk")
 
 
-def pos_card_line_matching(
-    tenders: DataFrame, sites: DataFrame, card_a_raw: DataFrame, card_b_raw: DataFrame, mapping: DataFrame
-) -> DataFrame:
-    """Pair each card tender at the tills with one settlement line of the same store, day and amount.
-
-    Tenders are ``Credit Card`` rows with their store from the site directory;
-    settlement lines are acquirer A and B lines with their store from each
-    terminal's first mapping row. Within a (store, day, amount) group both
-    sides are numbered in a fixed order and paired by number, so a group of
-    n tenders and m lines gives min(n, m) pairs and the rest unmatched, never
-    all n × m pairs. The numbering spreads a large group over many tasks
-    (:func:`tillrecon.operators.aggregates.number_within`). ``status`` is ``matched``, ``tender_only`` or
-    ``settlement_only``; the last two carry a ``reason``. A line without a store,
-    day or readable amount can't be paired and stays unmatched.
-    """
+def card_tenders(tenders: DataFrame, sites: DataFrame) -> DataFrame:
+    """``Credit Card`` tenders with their store from the site directory."""
     stores = feeds.site_stores(sites)
     till = tenders.where(F.col("mop_desc") == "Credit Card").join(stores, "site_code", "left")
-    till = till.select(
+    return till.select(
         "store", F.to_date("bill_date").alias("business_date"), F.col("base_amt").cast(MONEY).alias("amount"),
         "tender_id", "bill_date",
     )
+
+
+def card_lines(card_a_raw: DataFrame, card_b_raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Acquirer A and B lines with their store from each terminal's first mapping row."""
     a = feeds.card_a_clean(card_a_raw, keep=("approval_code", "rrn"))
     a = _with_store(a, feed_mapping(mapping, "card_a"), "tid").select(
         "store", F.col("tran_day").alias("business_date"), F.col("net_amount").alias("amount"),
@@ -54,7 +45,21 @@ def pos_card_line_matching(
         F.col("tran_day").cast("timestamp_ntz").alias("_t"),
         "approval_code", F.lit(None).cast("string").alias("rrn"),
     )
-    lines = a.unionByName(b)
+    return a.unionByName(b)
+
+
+def pos_card_line_matching(till: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pair each card tender at the tills with one settlement line of the same store, day and amount.
+
+    ``till`` comes from :func:`card_tenders` and ``lines`` from :func:`card_lines`. Each is read twice, so
+    pass them as written tables. Within a (store, day, amount) group both
+    sides are numbered in a fixed order and paired by number, so a group of
+    n tenders and m lines gives min(n, m) pairs and the rest unmatched, never
+    all n × m pairs. The numbering spreads a large group over many tasks
+    (:func:`tillrecon.operators.aggregates.number_within`). ``status`` is ``matched``, ``tender_only`` or
+    ``settlement_only``; the last two carry a ``reason``. A line without a store,
+    day or readable amount can't be paired and stays unmatched.
+    """
     group = ["store", "business_date", "amount"]
     t_num = number_within(till, group, ["bill_date", "tender_id"])
     s_num = number_within(lines, group, ["_t", "settlement_feed", "src_file", "terminal", "approval_code", "rrn"])
