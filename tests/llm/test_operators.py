@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tillrecon.llm import queries
 from tillrecon.llm.components import connected_components
-from tillrecon.llm.embedding_groups import embedding_groups
+from tillrecon.llm.embedding_groups import embedding_groups, in_block_pairs
 from tillrecon.llm.fingerprints import POSITION_BITS, fingerprint_edits, winnow
 from tillrecon.llm.language_id import Model, identify_languages
 from tillrecon.llm.line_dedup import remove_widespread_lines
@@ -253,7 +253,10 @@ def test_texts_in_unknown_languages_are_dropped_whatever_their_label(spark):
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == set(range(202))
 
 
-def test_embedding_links_match_brute_force(spark):
+@pytest.mark.parametrize("cell_rows, block_numbers", [(2048, 1 << 21), (40, 8 * 60)])
+def test_embedding_links_match_brute_force(spark, monkeypatch, cell_rows, block_numbers):
+    monkeypatch.setattr("tillrecon.llm.embedding_groups.CELL_ROWS", cell_rows)
+    monkeypatch.setattr("tillrecon.llm.embedding_groups.BLOCK_NUMBERS", block_numbers)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 8))
     points = centres[draw.integers(0, 40, 600)] + draw.normal(size=(600, 8)) * 0.12
@@ -272,6 +275,14 @@ def test_embedding_links_match_brute_force(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i, _, _ in bad)
 
 
+def test_vectors_without_clusters_are_not_copied_for_every_cell(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(2000, 64))
+    vectors = spark.createDataFrame([(i, "a", 64, p.tolist()) for i, p in enumerate(points)], "id bigint, label string, size int, vector array<double>")
+    assert in_block_pairs(vectors).count() == 2000
+    monkeypatch.setattr("tillrecon.llm.embedding_groups.BLOCK_NUMBERS", 64 * 900)
+    assert in_block_pairs(vectors).count() == 3 * 2000
+
+
 def test_blocks_reach_aliases_and_allows_go_first(spark):
     canonical = '<link href="{}" rel="canonical">'
     rows = [  # made-up pages

@@ -1,9 +1,7 @@
-"""Near-duplicate vectors: spherical k-means cells, compared in blocks."""
+"""Near-duplicate vectors: blocks of them, compared by spherical k-means cells."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,8 +14,10 @@ COSINE = 0.98
 #: The cells are fitted on about this many vectors, whatever the size of the table.
 SAMPLE = 8192
 CELL_ROWS, MOST_CELLS = 2048, 1024
-#: Vectors on either side of one comparison.
-BLOCK = 512
+#: Numbers in the vectors of a block; a task holds two blocks.
+BLOCK_NUMBERS = 1 << 21
+#: Vectors that a task compares with a block at once.
+AT_ONCE = 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -50,47 +50,58 @@ def cells_of(points: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np
     return home, near[np.arange(len(points)), home][:, None] - near <= reach
 
 
-def _assign(centres: dict[int, np.ndarray], cosine: float):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for size, rows in frame.groupby("size"):
-                points = unit(np.stack(rows["vector"].to_numpy()).astype(np.float64))
-                home, present = cells_of(points, centres[size], cosine) if size in centres else (np.zeros(len(rows), int), np.ones((len(rows), 1), bool))
-                at, cell = np.nonzero(present)
-                yield pd.DataFrame({
-                    "label": rows["label"].to_numpy()[at], "size": size, "cell": cell, "home": home[at] == cell,
-                    "id": rows["id"].to_numpy()[at], "vector": [*rows["vector"].to_numpy()[at]],
-                })
+def in_block_pairs(vectors: DataFrame) -> DataFrame:
+    """Each of ``vectors`` (id, label, size, vector) once for every block of its label, its own included.
 
-    return run
+    The vectors of a label are dealt into ``block``s that fill a task's memory, so a vector has few
+    copies however its neighbours lie. Rows equal in ``low`` and ``high`` hold two blocks, or one.
+    """
+    spot = ["label", "size"]
+    blocks = vectors.groupBy(*spot).agg((F.floor(F.count("*") * F.first("size") / BLOCK_NUMBERS) + 1).alias("blocks"))
+    dealt = vectors.join(blocks, spot).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    paired = dealt.select(*spot, "id", "vector", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return paired.select(*spot, "id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _spread(others: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For both sides of a table of links the smallest of ``others`` that each is connected with through it."""
+    top, name = np.iinfo(np.int64).max, others
+    while True:
+        low = np.where(linked, name, top).min(axis=1)
+        again = np.minimum(name, np.where(linked, low[:, None], top).min(axis=0))
+        if (again == name).all():
+            return low, name
+        name = again
 
 
-def compare(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between one block of vectors at home in a cell and one block of those present there.
+def compare(rows: pd.DataFrame, centres: np.ndarray, cosine: float) -> pd.DataFrame:
+    """Links between the two blocks in ``rows``, or within the one.
 
-    Each row has the number of links that the block adds to a vector, and a vector that it is
-    connected with through this block; these are enough to connect all that are linked here.
+    Each row has a number of links to add to a vector, and a vector that it is connected
+    with; these are enough to connect all that are linked here.
     """
-    mine, other = rows[rows["role"]], rows[~rows["role"]]
-    if not len(mine) or not len(other):
-        return pd.DataFrame({"id": [], "links": [], "to": []}).astype("int64")
-    a, b = mine["id"].to_numpy(), other["id"].to_numpy()
-    linked = unit(np.stack(mine["vector"].to_numpy()).astype(np.float64)) @ unit(np.stack(other["vector"].to_numpy()).astype(np.float64)).T >= cosine
-    linked &= a[:, None] != b
-    count = linked.sum(axis=1)
-    across = linked.any(axis=0)
-    a, count, part, b = a[count > 0], count[count > 0], linked[count > 0][:, across], b[across]
-    if not len(a):
-        return pd.DataFrame({"id": [], "links": [], "to": []}).astype("int64")
-    top = np.iinfo(np.int64).max
-    name = b.copy()
-    while True:  # spread the smallest id over everything that is connected
-        low = np.where(part, name, top).min(axis=1)
-        again = np.minimum(name, np.where(part, low[:, None], top).min(axis=0))
-        if (again == name).all():
-            break
-        name = again
-    return pd.DataFrame({"id": np.concatenate((a, b)), "links": np.concatenate((count, np.zeros(len(b), np.int64))), "to": np.concatenate((low, name))})
+    ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()
+    points = unit(np.stack(rows["vector"].to_numpy()).astype(np.float64))
+    within = rows["low"].iloc[0] == rows["high"].iloc[0]
+    parts = [cells_of(points[i : i + AT_ONCE], centres, cosine) for i in range(0, len(points), AT_ONCE)]
+    home, present = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    mine, other = block == rows["low"].iloc[0], block == rows["high"].iloc[0]
+    found = [(np.zeros(0, np.int64),) * 3]
+    for cell in np.unique(home[mine]):
+        here, there = np.flatnonzero(mine & (home == cell)), np.flatnonzero(other & present[:, cell])
+        partners = points[there].T
+        for i in range(0, len(here), AT_ONCE):
+            a, b = here[i : i + AT_ONCE], there
+            linked = points[a] @ partners >= cosine
+            across = linked.any(axis=0)
+            b, linked = ids[b[across]], linked[:, across]
+            linked &= ids[a][:, None] != b
+            some, across = linked.any(axis=1), linked.any(axis=0)
+            if some.any():
+                a, b, linked = ids[a[some]], b[across], linked[some][:, across]
+                low, name = _spread(b, linked)
+                found += [(a, linked.sum(axis=1), low), (b, linked.sum(axis=0) * (not within), name)]
+    return pd.DataFrame(dict(zip(("id", "links", "to"), map(np.concatenate, zip(*found)))))
 
 
 def embedding_groups(
@@ -102,9 +113,9 @@ def embedding_groups(
     precision, is at least ``cosine``. ``n_links`` counts direct links,
     ``component_id`` is the smallest id that links lead to and ``kept`` marks it.
 
-    Cells come from spherical k-means on a bounded sample. A vector is compared in its
-    own cell with all that lie there or could have a partner there, so no link is lost
-    at a border. Large cells are compared block by block, and blocks give counts and
+    Any two blocks of a label meet in one task. Cells come from spherical k-means on a
+    bounded sample. A vector is compared in its own cell with all that lie there or could
+    have a partner there, so no link is lost at a border. Blocks give counts and
     connections, never pairs. Vectors that are null or zero, that hold null or
     non-finite numbers, or that have no label link with nothing, and neither do rows
     that repeat an id with each other.
@@ -124,16 +135,12 @@ def embedding_groups(
     cells = min(MOST_CELLS, -(-total // CELL_ROWS))
     centres = {int(size): fit_cells(np.stack(rows["vector"].to_numpy()), cells) for size, rows in sample.groupby("size")}
 
-    vector_type = valid.schema["vector"].dataType.simpleString()
-    placed = keep(valid.mapInPandas(_assign(centres, cosine), f"label string, size int, cell int, home boolean, id bigint, vector {vector_type}"), "cells")
-    spot = ["label", "size", "cell"]
-    blocks = keep(placed.groupBy(*spot).agg((F.floor(F.count_if("home") / BLOCK) + 1).alias("rows"), (F.floor(F.count("*") / BLOCK) + 1).alias("columns")), "blocks")
-    sized = placed.join(blocks, spot)
-    deal = lambda n: F.pmod(F.xxhash64("id"), n)
-    mine = sized.where("home").select(*spot, F.lit(True).alias("role"), "id", "vector", deal(F.col("rows")).alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
-    other = sized.select(*spot, F.lit(False).alias("role"), "id", "vector", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), deal(F.col("columns")).alias("column"))
-    found = mine.unionByName(other).groupBy(*spot, "row", "column").applyInPandas(lambda rows: compare(rows, cosine), "id bigint, links bigint, to bigint")
-    found = keep(found, "links")
+    def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        size = key[1]
+        return compare(rows, centres.get(size, np.zeros((1, size))), cosine)
+
+    pairs = in_block_pairs(valid).groupBy("label", "size", "low", "high")
+    found = keep(pairs.applyInPandas(links, "id bigint, links bigint, to bigint"), "links")
 
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found, "id", "to").withColumnRenamed("node", "id")
