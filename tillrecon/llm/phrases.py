@@ -2,7 +2,8 @@
 
 The texts are dealt into shards that are scanned in a cycle. Single words are counted from
 the first scan on; a longer phrase joins as soon as its first and its last words, without one
-of them each, have reached the threshold, and is counted for one full cycle from there.
+of them each, have reached the threshold, and is counted for one full cycle from there. Few phrases matter, so a scan forgets those it met only a few times,
+and allows for what it forgot when it judges whether a phrase can have reached the threshold.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrecon.llm.scratch import keep
-from tillrecon.llm.utf8 import flat, mix, runs, slices, span_hashes
+from tillrecon.llm.utf8 import SLICE_BYTES, flat, mix, runs, slices, span_hashes
 from tillrecon.session import fresh_path
 
 LONGEST = 5
@@ -53,8 +54,9 @@ class Words:
         self.hashes = mix(span_hashes(self.data, self.starts, self.ends) ^ salt[self.owner])
 
 
-def slot(phrases: np.ndarray) -> np.ndarray:
-    return phrases >> np.uint64(64 - SLOT_BITS)
+def slot(phrases: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where ``phrases`` stand in a table of a power of two slots."""
+    return phrases >> np.uint64(65 - len(table).bit_length())
 
 
 def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,7 +66,7 @@ def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray,
     threshold, ``since`` the scan from which it counts: the one after the later of the two.
     """
     phrases = words.hashes
-    seen = reached[slot(phrases)]
+    seen = reached[slot(phrases, reached)]
     yield 1, np.arange(len(phrases)), np.zeros(len(phrases), np.uint8), phrases
     for length in range(2, LONGEST + 1):
         later = np.maximum(seen[:-1], seen[1:])
@@ -74,7 +76,7 @@ def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray,
         joined = mix(phrases[at] * _NEXT_WORD + words.hashes[at + length - 1])
         yield length, at, later[at] + 1, joined
         phrases, seen = np.zeros(len(later), np.uint64), np.full(len(later), NEVER, np.uint8)
-        phrases[at], seen[at] = joined, reached[slot(joined)]
+        phrases[at], seen[at] = joined, reached[slot(joined, reached)]
 
 
 def _share(spark: SparkSession, reached: np.ndarray) -> Broadcast:
@@ -86,25 +88,26 @@ def _unpack(table: Broadcast) -> np.ndarray:
     return np.frombuffer(zlib.decompress(table.value), np.uint8)
 
 
-def _counted(parts: list[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for longest, since in sorted({part[:2] for part in parts}):
-        phrases, counts = np.unique(np.concatenate([p for *key, p in parts if key == [longest, since]]), return_counts=True)
-        for i in range(0, len(phrases), 500_000):
-            found = phrases[i : i + 500_000].view(np.int64)
-            columns = [np.full(len(found), bool(longest)), np.full(len(found), since, np.int32), found, counts[i : i + 500_000]]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["longest", "since", "phrase", "n"])
+def _counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    phrases, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
+    for i in range(0, len(phrases), 500_000):
+        yield pa.record_batch([pa.array(phrases[i : i + 500_000].view(np.int64)), pa.array(counts[i : i + 500_000])], names=["phrase", "n"])
 
 
 def _count_scan(table: Broadcast, scan: int, shards: int):
-    """Count the occurrences of every phrase that is in its cycle during this ``scan``."""
+    """Count the occurrences of every phrase that is in its cycle during this ``scan``.
+
+    The last 16 bits of a phrase's hash give way to the scan from which it counts and whether it is of the longest.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached, parts, waiting = _unpack(table), [], 0
         for batch in slices(batches, "text"):
             for length, _, since, phrases in chains(Words(batch), reached):
-                for start in np.unique(since[since.astype(int) + shards > scan]).tolist():
-                    parts.append((length == LONGEST, start, phrases[since == start]))
-                    waiting += len(parts[-1][2])
+                counts = since.astype(np.int64) + shards > scan
+                marks = since[counts].astype(np.uint64) << np.uint64(1) | np.uint64(length == LONGEST)
+                parts.append(phrases[counts] >> np.uint64(16) << np.uint64(16) | marks)
+                waiting += len(marks)
             if waiting >= COUNTED_TOGETHER:
                 yield from _counted(parts)
                 parts, waiting = [], 0
@@ -116,7 +119,7 @@ def _count_scan(table: Broadcast, scan: int, shards: int):
 def _reached_slots(totals: DataFrame) -> dict[bool, np.ndarray]:
     """Which slots the phrases of ``totals`` fall into, for the longest phrases and for all others; of fixed size."""
     number = F.shiftrightunsigned("phrase", 64 - SLOT_BITS) + 1
-    maps = totals.groupBy("longest", F.bitmap_bucket_number(number).alias("bucket")).agg(
+    maps = totals.groupBy(F.expr("phrase & 1 = 1").alias("longest"), F.bitmap_bucket_number(number).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
     )
     found = {kind: np.zeros(1 << SLOT_BITS, bool) for kind in (True, False)}
@@ -127,51 +130,100 @@ def _reached_slots(totals: DataFrame) -> dict[bool, np.ndarray]:
 
 
 def scan_in_cycles(texts: DataFrame, threshold: int, shards: int) -> np.ndarray:
-    """The scan at which phrases reached ``threshold``, by slot, once every phrase has been counted in all shards.
+    """The scan at which phrases may have reached ``threshold``, by slot, once every phrase has been counted in all shards.
 
     ``texts`` has a column ``shard``. Ends when no shorter phrase has reached the threshold during a whole cycle.
+    No phrase that reaches it is missed; some that stay up to a quarter below it are taken along.
     """
-    spark = texts.sparkSession
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
+    longest = np.zeros(1 << SLOT_BITS, bool)
+    forgotten = threshold // (4 * shards)
+    since = F.expr("phrase >> 1 & 255")
     counts: list[DataFrame] = []
     scan, latest = 0, -1
     while scan <= latest + shards:
-        table = _share(spark, reached)
+        table = _share(texts.sparkSession, reached)
         part = texts.where(F.col("shard") == scan % shards).select("lang", "text")
-        found = part.mapInArrow(_count_scan(table, scan, shards), "longest boolean, since int, phrase bigint, n bigint")
-        counts = [*counts, keep(found, "phrase-counts")][-shards:]
+        found = part.mapInArrow(_count_scan(table, scan, shards), "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
+        counts = [*counts, keep(found.where(F.col("n") > forgotten), "phrase-counts")][-shards:]
         table.destroy()
-        running = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards)
-        totals = running.groupBy("longest", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        slots = _reached_slots(totals)
-        if (slots[False] & (reached == NEVER)).any():
+        running = reduce(DataFrame.unionByName, counts).where(since > scan - shards)
+        totals = running.groupBy("phrase").agg(F.sum("n").alias("n"), F.count("*").alias("scans"))
+        most = F.col("n") + (scan + 1 - since - F.col("scans")) * forgotten
+        slots = _reached_slots(totals.where(most >= threshold))
+        new = slots[False] & (reached == NEVER)
+        if new.any():
             latest = scan
-        reached[(slots[False] | slots[True]) & (reached == NEVER)] = scan
+        reached[new] = scan
+        # Nothing is built on the longest phrases: in the table they would hide shorter ones that reach the threshold later.
+        longest |= slots[True]
         scan += 1
+    reached[longest & (reached == NEVER)] = scan
     return reached
 
 
+class _Spelt:
+    """Occurrences of phrases, to be counted together and written out once each."""
+
+    def __init__(self):
+        self.langs: dict[str, int] = {}
+        self.clear()
+
+    def clear(self) -> None:
+        self.text, self.size, self.waiting = [], 0, 0
+        self.hits = [(np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 4)]
+        self.words = np.zeros(0, np.int64)
+
+    def add(self, batch: pa.RecordBatch, reached: np.ndarray) -> None:
+        words = Words(batch)
+        lang = np.array([self.langs.setdefault(name, len(self.langs)) for name in batch.column("lang").to_pylist()], np.int64)[words.owner]
+        totals = np.bincount(lang, minlength=len(self.langs))
+        totals[: len(self.words)] += self.words
+        self.words = totals
+        # The words again, with one space after each.
+        sizes = words.ends - words.starts + 1
+        place = np.concatenate(([0], np.cumsum(sizes)))
+        text = np.append(words.data, np.uint8(0))[np.arange(place[-1]) + np.repeat(words.starts - place[:-1], sizes)]
+        text[place[1:] - 1] = ord(" ")
+        for length, at, _, phrases in chains(words, reached):
+            there = reached[slot(phrases, reached)] != NEVER
+            at, phrases = at[there], phrases[there]
+            self.hits.append((phrases, lang[at], np.full(len(at), length), place[at] + self.size, place[at + length] - place[at] - 1))
+            self.waiting += len(at)
+        self.text.append(text)
+        self.size += len(text)
+
+    def counted(self) -> Iterator[pa.RecordBatch]:
+        """``lang, words, phrase, n``, and the number of all words as a phrase of none."""
+        phrases, *rest = map(np.concatenate, zip(*self.hits))
+        _, first, n = np.unique(phrases, return_index=True, return_counts=True)
+        lang, length, start, size = (column[first] for column in rest)
+        text = np.concatenate([np.zeros(0, np.uint8), *self.text])
+        none = np.zeros(len(self.words), np.int64)
+        lang, length, start, size, n = map(np.concatenate, (
+            (np.arange(len(none)), lang), (none, length), (none, start), (none, size), (self.words, n),
+        ))
+        names = pa.array(list(self.langs), pa.string())
+        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // SLICE_BYTES)) + 1).tolist(), len(size)]
+        for i, j in zip(edges, edges[1:]):
+            place = np.concatenate(([0], np.cumsum(size[i:j])))
+            spelt = text[np.arange(place[-1]) + np.repeat(start[i:j] - place[:-1], size[i:j])]
+            phrase = pa.Array.from_buffers(pa.string(), j - i, [None, pa.py_buffer(place.astype(np.int32)), pa.py_buffer(spelt)])
+            columns = [names.take(pa.array(lang[i:j])), pa.array(length[i:j].astype(np.int32)), phrase, pa.array(n[i:j])]
+            yield pa.record_batch(columns, names=["lang", "words", "phrase", "n"])
+        self.clear()
+
+
 def _spell_out(table: Broadcast):
-    """``lang, words, phrase, n``: the phrases found by the scans, as text, and the number of all words as a phrase of none."""
+    """The phrases found by the scans, as text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = _unpack(table)
+        reached, spelt = _unpack(table), _Spelt()
         for batch in slices(batches, "text"):
-            words, langs = Words(batch), batch.column("lang").to_pylist()
-            text = words.data.tobytes()
-            rows = [(langs[i], 0, b"", n) for i, n in enumerate(np.bincount(words.owner, minlength=len(langs)).tolist())]
-            for length, at, _, phrases in chains(words, reached):
-                there = reached[slot(phrases)] != NEVER
-                at, phrases = at[there], phrases[there]
-                _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
-                at = at[first]
-                spans = zip(words.owner[at].tolist(), words.starts[at].tolist(), words.ends[at + length - 1].tolist(), counts.tolist())
-                rows += [(langs[i], length, b" ".join(text[start:end].split()), n) for i, start, end, n in spans]
-            lang, size, phrase, n = zip(*rows)
-            yield pa.record_batch(
-                [pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(phrase, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
-                names=["lang", "words", "phrase", "n"],
-            )
+            spelt.add(batch, reached)
+            if spelt.waiting >= COUNTED_TOGETHER:
+                yield from spelt.counted()
+        yield from spelt.counted()
 
     return run
 
