@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tillrecon.llm.phrases import collocations, frequent_phrases
+from tillrecon.llm.scratch import keep
 
 DDL = "text string, lang string, phrase string, n int"
 
@@ -72,6 +73,28 @@ def test_frequent_phrases_are_complete(spark, texts):
     assert {key: n for key, n in got.items() if key[1]} == {(lang, " ".join(words)): n for (lang, words), n in found.items() if n >= 30}
 
 
+def test_phrases_that_share_slots_are_not_lost(spark, texts, monkeypatch):
+    monkeypatch.setattr("tillrecon.llm.phrases.SLOT_BITS", 9)
+    got = {tuple(r) for r in collocations(spark.createDataFrame(texts, DDL), 12, 150).collect()}
+    assert got == best_phrases(texts, 12, 150)
+
+
+def test_rare_phrases_are_forgotten_but_no_frequent_one_is(spark, monkeypatch):
+    """Made-up texts where some phrases come in the first texts alone and others are spread thinly; a scan hands on few counts."""
+    draw = random.Random(5)
+    rows = [(" ".join(draw.choices([f"w{min(i, j)}" for j in range(1, 40)], k=60)), "en", "x", i) for i in range(1, 400)]
+    handed_on = []
+
+    def watched(df, name):
+        kept = keep(df, name)
+        handed_on.extend([kept.agg({"n": "min"}).first()[0]] if name == "phrase-counts" else [])
+        return kept
+
+    monkeypatch.setattr("tillrecon.llm.phrases.keep", watched)
+    assert {tuple(r) for r in collocations(spark.createDataFrame(rows, DDL), 48).collect()} == best_phrases(rows, 48, 2000)
+    assert min(n for n in handed_on if n) == 3
+
+
 def test_no_texts_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], DDL)).count() == 0
     assert collocations(spark.createDataFrame([(None, None, None, None)], DDL)).count() == 0

@@ -3,6 +3,8 @@
 The texts are dealt into shards that are scanned in a cycle. Single words are counted from
 the first scan on; a longer phrase joins as soon as its first and its last words, without one
 of them each, have reached the threshold, and is counted for one full cycle from there.
+Most phrases are rare: a scan forgets those it met only a few times, and what it may have
+forgotten is allowed for when a phrase is judged against the threshold.
 """
 
 from __future__ import annotations
@@ -53,8 +55,9 @@ class Words:
         self.hashes = mix(span_hashes(self.data, self.starts, self.ends) ^ salt[self.owner])
 
 
-def slot(phrases: np.ndarray) -> np.ndarray:
-    return phrases >> np.uint64(64 - SLOT_BITS)
+def slot(phrases: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Where ``phrases`` stand in a table of a power of two slots."""
+    return phrases >> np.uint64(65 - len(table).bit_length())
 
 
 def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -64,7 +67,7 @@ def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray,
     threshold, ``since`` the scan from which it counts: the one after the later of the two.
     """
     phrases = words.hashes
-    seen = reached[slot(phrases)]
+    seen = reached[slot(phrases, reached)]
     yield 1, np.arange(len(phrases)), np.zeros(len(phrases), np.uint8), phrases
     for length in range(2, LONGEST + 1):
         later = np.maximum(seen[:-1], seen[1:])
@@ -74,7 +77,8 @@ def chains(words: Words, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray,
         joined = mix(phrases[at] * _NEXT_WORD + words.hashes[at + length - 1])
         yield length, at, later[at] + 1, joined
         phrases, seen = np.zeros(len(later), np.uint64), np.full(len(later), NEVER, np.uint8)
-        phrases[at], seen[at] = joined, reached[slot(joined)]
+        # A slot may have been reached by another phrase before this one was counted at all.
+        phrases[at], seen[at] = joined, np.maximum(reached[slot(joined, reached)], later[at])
 
 
 def _share(spark: SparkSession, reached: np.ndarray) -> Broadcast:
@@ -86,13 +90,20 @@ def _unpack(table: Broadcast) -> np.ndarray:
     return np.frombuffer(zlib.decompress(table.value), np.uint8)
 
 
-def _counted(parts: list[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for longest, since in sorted({part[:2] for part in parts}):
-        phrases, counts = np.unique(np.concatenate([p for *key, p in parts if key == [longest, since]]), return_counts=True)
-        for i in range(0, len(phrases), 500_000):
-            found = phrases[i : i + 500_000].view(np.int64)
-            columns = [np.full(len(found), bool(longest)), np.full(len(found), since, np.int32), found, counts[i : i + 500_000]]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["longest", "since", "phrase", "n"])
+def _group(phrases: np.ndarray, since: np.ndarray, longest: bool) -> np.ndarray:
+    """``phrases`` as group and rest: the first 12 bits of a hash, the scan it counts from and whether it is of the longest; then 32 more bits."""
+    groups = phrases >> np.uint64(52) << np.uint64(9) | since.astype(np.uint64) << np.uint64(1) | np.uint64(longest)
+    return groups << np.uint64(32) | phrases >> np.uint64(20) & np.uint64(0xFFFFFFFF)
+
+
+def _counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row per group of phrases, which takes a third of the room of one row per phrase."""
+    phrases, counts = np.unique(np.concatenate(parts), return_counts=True)
+    groups = (phrases >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    edges = pa.array(np.append(starts, len(groups)).astype(np.int32))
+    rests, counts = (pa.ListArray.from_arrays(edges, pa.array(c)) for c in (phrases.astype(np.uint32).view(np.int32), counts.astype(np.int32)))
+    yield pa.record_batch([pa.array(groups[starts]), rests, counts], names=["group", "rests", "counts"])
 
 
 def _count_scan(table: Broadcast, scan: int, shards: int):
@@ -102,52 +113,94 @@ def _count_scan(table: Broadcast, scan: int, shards: int):
         reached, parts, waiting = _unpack(table), [], 0
         for batch in slices(batches, "text"):
             for length, _, since, phrases in chains(Words(batch), reached):
-                for start in np.unique(since[since.astype(int) + shards > scan]).tolist():
-                    parts.append((length == LONGEST, start, phrases[since == start]))
-                    waiting += len(parts[-1][2])
+                counts = since.astype(int) + shards > scan
+                parts.append(_group(phrases[counts], since[counts], length == LONGEST))
+                waiting += len(parts[-1])
             if waiting >= COUNTED_TOGETHER:
                 yield from _counted(parts)
                 parts, waiting = [], 0
-        yield from _counted(parts)
+        if waiting:
+            yield from _counted(parts)
+
+    return run
+
+
+def _add_up(forgotten: int):
+    """Add up the counts of groups that come in order, one after the other, and pass on those above ``forgotten``."""
+
+    def totals(phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(phrases)
+        phrases = phrases[order]
+        starts = np.flatnonzero(np.diff(phrases, prepend=~phrases[:1]))
+        n = np.add.reduceat(counts[order], starts) if len(starts) else counts
+        phrases, n = phrases[starts][n > forgotten], n[n > forgotten]
+        groups = phrases >> np.uint64(32)
+        hashes = groups >> np.uint64(9) << np.uint64(52) | (phrases & np.uint64(0xFFFFFFFF)) << np.uint64(20)
+        columns = [groups & np.uint64(1) == 1, (groups >> np.uint64(1) & np.uint64(255)).astype(np.int32), hashes.view(np.int64), n]
+        return pa.record_batch([pa.array(c) for c in columns], names=["longest", "since", "phrase", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                group, rests, more = batch.slice(i, 1000).columns
+                groups = np.repeat(group.to_numpy().astype(np.uint64), rests.value_lengths().to_numpy())
+                phrases = np.concatenate((phrases, groups << np.uint64(32) | rests.flatten().to_numpy().view(np.uint32)))
+                counts = np.concatenate((counts, more.flatten().to_numpy()))
+                # The last group may go on.
+                whole = np.searchsorted(phrases >> np.uint64(32), np.uint64(group[-1].as_py()))
+                if whole:
+                    yield totals(phrases[:whole], counts[:whole])
+                    phrases, counts = phrases[whole:], counts[whole:]
+        yield totals(phrases, counts)
 
     return run
 
 
-def _reached_slots(totals: DataFrame) -> dict[bool, np.ndarray]:
+def _reached_slots(totals: DataFrame, slots: int) -> dict[bool, np.ndarray]:
     """Which slots the phrases of ``totals`` fall into, for the longest phrases and for all others; of fixed size."""
-    number = F.shiftrightunsigned("phrase", 64 - SLOT_BITS) + 1
+    number = F.shiftrightunsigned("phrase", 65 - slots.bit_length()) + 1
     maps = totals.groupBy("longest", F.bitmap_bucket_number(number).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
     )
-    found = {kind: np.zeros(1 << SLOT_BITS, bool) for kind in (True, False)}
+    found = {kind: np.zeros(slots, bool) for kind in (True, False)}
     for row in maps.collect():
         bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        found[row["longest"]][(row["bucket"] - 1) * len(bits) :][: len(bits)] = bits[: 1 << SLOT_BITS]
+        found[row["longest"]][(row["bucket"] - 1) * len(bits) :][: len(bits)] = bits[:slots]
     return found
 
 
 def scan_in_cycles(texts: DataFrame, threshold: int, shards: int) -> np.ndarray:
-    """The scan at which phrases reached ``threshold``, by slot, once every phrase has been counted in all shards.
+    """The scan at which phrases may have reached ``threshold``, by slot, once every phrase has been counted in all shards.
 
     ``texts`` has a column ``shard``. Ends when no shorter phrase has reached the threshold during a whole cycle.
+    No phrase that reaches it is missed; some that stay up to an eighth below it are taken along.
     """
-    spark = texts.sparkSession
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
+    # Nothing is built on the longest phrases: in the table they would hide shorter ones that reach the threshold later.
+    longest = np.zeros(len(reached), bool)
+    forgotten = threshold // (8 * shards)
     counts: list[DataFrame] = []
     scan, latest = 0, -1
     while scan <= latest + shards:
-        table = _share(spark, reached)
+        table = _share(texts.sparkSession, reached)
         part = texts.where(F.col("shard") == scan % shards).select("lang", "text")
-        found = part.mapInArrow(_count_scan(table, scan, shards), "longest boolean, since int, phrase bigint, n bigint")
+        found = part.mapInArrow(_count_scan(table, scan, shards), "group int, rests array<int>, counts array<int>")
+        found = found.repartition("group").sortWithinPartitions("group")
+        found = found.mapInArrow(_add_up(forgotten), "longest boolean, since int, phrase bigint, n bigint")
         counts = [*counts, keep(found, "phrase-counts")][-shards:]
         table.destroy()
         running = reduce(DataFrame.unionByName, counts).where(F.col("since") > scan - shards)
-        totals = running.groupBy("longest", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
-        slots = _reached_slots(totals)
-        if (slots[False] & (reached == NEVER)).any():
+        totals = running.groupBy("longest", "since", "phrase").agg(F.sum("n").alias("n"), F.count("*").alias("scans"))
+        most = F.col("n") + (scan + 1 - F.col("since") - F.col("scans")) * forgotten
+        slots = _reached_slots(totals.where(most >= threshold), len(reached))
+        new = slots[False] & (reached == NEVER)
+        if new.any():
             latest = scan
-        reached[(slots[False] | slots[True]) & (reached == NEVER)] = scan
+        reached[new] = scan
+        longest |= slots[True]
         scan += 1
+    reached[longest & (reached == NEVER)] = scan
     return reached
 
 
@@ -161,7 +214,7 @@ def _spell_out(table: Broadcast):
             text = words.data.tobytes()
             rows = [(langs[i], 0, b"", n) for i, n in enumerate(np.bincount(words.owner, minlength=len(langs)).tolist())]
             for length, at, _, phrases in chains(words, reached):
-                there = reached[slot(phrases)] != NEVER
+                there = reached[slot(phrases, reached)] != NEVER
                 at, phrases = at[there], phrases[there]
                 _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
                 at = at[first]
