@@ -124,17 +124,21 @@ def _columns(files: DataFrame, feed: str) -> dict[str, str]:
     return columns
 
 
+def _places(columns: dict[str, str]) -> Column:
+    """Where each of ``columns`` stands in a file, found once per file; of a repeated name the first column counts."""
+    return F.array(*[F.nullif(F.array_position("header_cells", F.lit(name)), F.lit(0)).cast("int") for name in columns])
+
+
 def _by_header(lines: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Name each line's ``cells`` by its file's ``header_cells``; of a repeated name the first column counts."""
-    place = lambda name: F.nullif(F.array_position("header_cells", F.lit(name)), F.lit(0)).cast("int")
+    """Name each line's ``cells`` by their ``places``."""
     return lines.select(
         F.col("path").alias("src_file"), "load_date",
-        *[F.nullif(F.try_element_at("cells", place(name)), F.lit("")).alias(column) for name, column in columns.items()],
+        *[F.nullif(F.try_element_at("cells", F.col("places")[i]), F.lit("")).alias(column) for i, column in enumerate(columns.values())],
     )
 
 
 def _text_lines(spark: SparkSession, names: list[str], feed: str, files: DataFrame) -> DataFrame:
-    """(path, load_date, header_cells, cells) of every data line of the accepted ``files``."""
+    """(path, load_date, places, cells) of every data line of the accepted ``files``."""
     separator, encoding = DELIMITED[feed]
     width = files.agg(F.max(F.size("header_cells"))).first()[0] or 1
     columns = [f"_c{i}" for i in range(max(width, 2))]
@@ -145,7 +149,7 @@ def _text_lines(spark: SparkSession, names: list[str], feed: str, files: DataFra
     first = F.ltrim(F.col("_c0"), F.lit(BYTE_ORDER_MARK))
     cells = F.array(*[F.nullif(c, F.lit("")) for c in (first, *map(F.col, columns[1:]))])
     lines = raw.select(_plain(source_path()).alias("file"), cells.alias("cells")).join(
-        files.select("file", "path", "load_date", "header_cells"), "file"
+        files.select("file", "path", "load_date", "header_cells", "places"), "file"
     )
     kept = F.slice("cells", F.lit(1), F.size("header_cells")) != F.col("header_cells")
     if feed == "ledger":  # its title line fills the first cell alone
@@ -198,7 +202,7 @@ def _replace_lines(spark: SparkSession, out: str, feed: str, lines: DataFrame, c
         whole = bool(set(lines.columns) - set(table.columns)) or not written.join(left, same_date, "left_anti").isEmpty()
         if not whole:
             kept, known = kept.join(dates, same_date, "left_semi"), known.join(dates, same_date, "left_semi")
-        lines = write_table(kept.unionByName(lines, allowMissingColumns=True), fresh_path(spark, "landing", feed))
+        lines = write_table(kept, fresh_path(spark, "landing", feed)).unionByName(lines, allowMissingColumns=True)
         _log(known.withColumns({"run": F.lit(run), "status": F.lit(NOT_LOADED)}), out)
     mode = "static" if whole else "dynamic"
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", mode)
@@ -253,19 +257,22 @@ def refresh(spark: SparkSession, landing: str, out: str, root: str | None = None
 
     counts = []
     for feed in FEED_TABLES:
+        changed = found.where("not same").unionByName(gone, allowMissingColumns=True).where(F.col("feed") == feed).select("path", "load_date")
+        if not first_run and changed.isEmpty():
+            continue
         mine = accepted.where(F.col("feed") == feed)
+        columns = _columns(mine, feed)
+        mine = mine.withColumn("places", _places(columns))
         if feed in WORKBOOKS:
             sheet = rows.where("sheet_index = 0").select(_plain("path").alias("file"), "row_number", "cells")
-            lines = sheet.join(mine.select("file", "path", "load_date", "header_cells", "header_row"), "file").where("row_number > header_row")
+            lines = sheet.join(mine.select("file", "path", "load_date", "places", "header_row"), "file").where("row_number > header_row")
         elif to_read.get(feed):
             lines = _text_lines(spark, to_read[feed], feed, mine)
         else:
-            lines = spark.createDataFrame([], "path string, load_date date, header_cells array<string>, cells array<string>")
-        changed = found.where("not same").unionByName(gone, allowMissingColumns=True).where(F.col("feed") == feed).select("path", "load_date")
-        if first_run or not changed.isEmpty():
-            lines = write_table(_by_header(lines, _columns(mine, feed)), fresh_path(spark, "landing", feed))
-            counts.append(lines.groupBy(F.col("src_file").alias("path")).agg(F.count("*").alias("lines")))
-            _replace_lines(spark, out, feed, lines, changed, before, run)
+            lines = spark.createDataFrame([], "path string, load_date date, places array<int>, cells array<string>")
+        lines = write_table(_by_header(lines, columns), fresh_path(spark, "landing", feed))
+        counts.append(lines.groupBy(F.col("src_file").alias("path")).agg(F.count("*").alias("lines")))
+        _replace_lines(spark, out, feed, lines, changed, before, run)
     if to_read.get("master"):
         every = [r["file"] for r in files.where("feed = 'master'").select("file").collect()]
         sheets = master_sheets(scan_workbook_rows(spark, _names(every), "*", skip_unreadable=True))
